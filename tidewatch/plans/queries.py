@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import mart as M
+from ..operators import quality as Q
 from ..sources import tables as src
 from ..sources.tables import Tables
 
@@ -49,3 +50,41 @@ def shipment_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def time_split(spark: SparkSession, base: str, test_fraction: float = 0.2) -> DataFrame:
     return M.time_split(feature_mart(spark, base), test_fraction)
+
+
+# ---------------------------------------------------------------- quality gate
+
+def dq_schema(spark: SparkSession, base: str) -> DataFrame:
+    return Q.dq_schema(spark, base)
+
+
+def dq_row_count(spark: SparkSession, base: str, min_rows: int = 10000) -> DataFrame:
+    return Q.dq_row_count(feature_mart(spark, base), min_rows)
+
+
+def dq_nulls(spark: SparkSession, base: str) -> DataFrame:
+    return Q.dq_nulls(feature_mart(spark, base))
+
+
+def dq_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    names = {"customer_orders", "customers", "products", "warehouses", "shipments", "carriers", "delay_events"}
+    return Q.dq_foreign_keys({n: getattr(t, n) for n in names})
+
+
+def dq_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return Q.dq_ranges(feature_mart(spark, base))
+
+
+def dq_psi(spark: SparkSession, base: str) -> DataFrame:
+    return Q.dq_psi(feature_mart(spark, base))
+
+
+def dq_psi_history_approx(spark: SparkSession, base: str) -> DataFrame:
+    return Q.dq_psi_history_approx(feature_mart(spark, base))
+
+
+def quality_gate_report(spark: SparkSession, base: str) -> DataFrame:
+    fm = feature_mart(spark, base).persist()
+    return Q.quality_gate_report(Q.dq_schema(spark, base), Q.dq_row_count(fm), Q.dq_nulls(fm),
+                                 dq_foreign_keys(spark, base), Q.dq_ranges(fm), Q.dq_psi(fm))
