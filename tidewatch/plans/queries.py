@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import mart as M
 from ..operators import quality as Q
+from ..operators import scoring as R
 from ..sources import tables as src
 from ..sources.tables import Tables
 
@@ -88,3 +89,42 @@ def quality_gate_report(spark: SparkSession, base: str) -> DataFrame:
     fm = feature_mart(spark, base).persist()
     return Q.quality_gate_report(Q.dq_schema(spark, base), Q.dq_row_count(fm), Q.dq_nulls(fm),
                                  dq_foreign_keys(spark, base), Q.dq_ranges(fm), Q.dq_psi(fm))
+
+
+# ---------------------------------------------------------------- scoring and explanations
+
+def risk_scorecard(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    return R.risk_scorecard(feature_mart(spark, base), threshold)
+
+
+def feature_contributions(spark: SparkSession, base: str) -> DataFrame:
+    return R.feature_contributions(feature_mart(spark, base))
+
+
+def contrib_global(spark: SparkSession, base: str) -> DataFrame:
+    return R.contrib_global(feature_contributions(spark, base))
+
+
+def contrib_local(spark: SparkSession, base: str, n: int = 120) -> DataFrame:
+    fm = feature_mart(spark, base)
+    return R.contrib_local(R.feature_contributions(fm), R.risk_scorecard(fm), n)
+
+
+def risk_queue(spark: SparkSession, base: str, top_n: int = 50) -> DataFrame:
+    return R.risk_queue(feature_mart(spark, base), top_n)
+
+
+def risk_queue_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return R.risk_queue_metrics(risk_queue(spark, base))
+
+
+def screening_summary(spark: SparkSession, base: str) -> DataFrame:
+    return R.screening_summary(Tables(spark, base).service_queue)
+
+
+def action_items(spark: SparkSession, base: str) -> DataFrame:
+    return R.action_items(Tables(spark, base).service_queue)
+
+
+def context_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return R.context_blocks(feature_mart(spark, base))
