@@ -8,11 +8,10 @@ from tidewatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[8]", shuffle_partitions=8, app="tidewatch-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="tidewatch-test-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    # a fresh checkpoint folder for this test session only
+    path = tempfile.mkdtemp(prefix="tidewatch-test-")
+    s = build_session("local[8]", shuffle_partitions=8, app="tidewatch-tests",
+                      extra={"spark.checkpoint.dir": path})
     yield s
     s.stop()
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ..operators import mart as M
 from ..operators import quality as Q
 from ..operators import scoring as R
+from ..operators import queuesync as QS
+from ..operators import workqueue as W
 from ..sources import tables as src
 from ..sources.tables import Tables
 
@@ -128,3 +130,104 @@ def action_items(spark: SparkSession, base: str) -> DataFrame:
 
 def context_blocks(spark: SparkSession, base: str) -> DataFrame:
     return R.context_blocks(feature_mart(spark, base))
+
+
+# ---------------------------------------------------------------- operator queue
+
+def _queue(spark: SparkSession, base: str) -> DataFrame:
+    return Tables(spark, base).service_queue
+
+
+def queue_summary(spark: SparkSession, base: str) -> DataFrame:
+    return W.queue_summary(_queue(spark, base))
+
+
+def ops_health(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return W.ops_health(_queue(spark, base), as_of)
+
+
+def owner_backlog(spark: SparkSession, base: str, k: int | None = None) -> DataFrame:
+    return W.owner_backlog(_queue(spark, base), k)
+
+
+def stage_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return W.stage_backlog(_queue(spark, base))
+
+
+def driver_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    return W.driver_hotspots(_queue(spark, base))
+
+
+def queue_band_status_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return W.queue_band_status_matrix(_queue(spark, base))
+
+
+def sla_age_buckets(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return W.sla_age_buckets(_queue(spark, base), as_of)
+
+
+def sla_stage(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return W.sla_stage(_queue(spark, base), as_of)
+
+
+def sla_breached(spark: SparkSession, base: str, as_of: str | None = None, limit: int | None = None) -> DataFrame:
+    return W.sla_breached(_queue(spark, base), as_of, limit)
+
+
+def escalation_candidates(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return W.escalation_candidates(_queue(spark, base), as_of)
+
+
+def worklist_top(spark: SparkSession, base: str, as_of: str | None = None, per_stage: int = 5) -> DataFrame:
+    return W.worklist_top(_queue(spark, base), as_of, per_stage)
+
+
+def worklist_stage_totals(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return W.worklist_stage_totals(_queue(spark, base), as_of)
+
+
+def status_normalize(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    raw = t.raw("service_queue").select(F.col("status").alias("raw_status")).unionByName(
+        t.raw("queue_actions").select(F.col("requested_status").alias("raw_status")))
+    return W.status_normalize(raw)
+
+
+def quick_move(spark: SparkSession, base: str) -> DataFrame:
+    return W.quick_move(_queue(spark, base))
+
+
+def queue_filter(spark: SparkSession, base: str, band: str = "Critical", status: str = "All", owner: str = "All",
+                 limit: int | None = None) -> DataFrame:
+    return W.queue_filter(_queue(spark, base), band, status, owner, limit)
+
+
+def queue_search(spark: SparkSession, base: str, term: str = "ops") -> DataFrame:
+    return W.queue_search(_queue(spark, base), term)
+
+
+# ---------------------------------------------------------------- exports and queue sync
+
+def queue_normalize(spark: SparkSession, base: str) -> DataFrame:
+    return QS.queue_normalize(Tables(spark, base).raw("queue_batches"))
+
+
+def queue_sync(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return QS.queue_sync(t.service_queue, QS.queue_normalize(t.raw("queue_batches")), batch_id)
+
+
+def queue_sync_counts(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return QS.queue_sync_counts(t.service_queue, t.raw("queue_batches"), batch_id)
+
+
+def queue_parity(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return QS.queue_parity(t.raw("service_queue"), t.raw("queue_batches"))
+
+
+def queue_sync_replay(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    out = QS.queue_sync_replay(t.service_queue, QS.queue_normalize(t.raw("queue_batches")))
+    return out.select("shipment_id", "risk_score", "risk_band", "status", "owner", "created_at", "updated_at")

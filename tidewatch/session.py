@@ -54,9 +54,8 @@ def work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
     path = tempfile.mkdtemp(prefix="tidewatch-run-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def _ensure_sc_checkpoint(spark: SparkSession, path: str) -> None:
