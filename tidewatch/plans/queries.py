@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audit as A
 from ..operators import mart as M
 from ..operators import quality as Q
 from ..operators import scoring as R
@@ -231,3 +232,37 @@ def queue_sync_replay(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     out = QS.queue_sync_replay(t.service_queue, QS.queue_normalize(t.raw("queue_batches")))
     return out.select("shipment_id", "risk_score", "risk_band", "status", "owner", "created_at", "updated_at")
+
+
+# ---------------------------------------------------------------- audit log
+
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    return Tables(spark, base).activity_log
+
+
+def audit_hash(spark: SparkSession, base: str) -> DataFrame:
+    return A.audit_hash(_log(spark, base))
+
+
+def audit_verify(spark: SparkSession, base: str) -> DataFrame:
+    return A.audit_verify(_log(spark, base))
+
+
+def activity_for_entity(spark: SparkSession, base: str, entity_id: str | None = None) -> DataFrame:
+    return A.activity_for_entity(_log(spark, base), entity_id)
+
+
+def activity_window(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return A.activity_window(_log(spark, base), start, end)
+
+
+def activity_recent(spark: SparkSession, base: str, n: int = 200) -> DataFrame:
+    return A.activity_recent(_log(spark, base), n)
+
+
+def run_history(spark: SparkSession, base: str) -> DataFrame:
+    return A.run_history(_log(spark, base))
+
+
+def login_lockout(spark: SparkSession, base: str, max_failures: int = 5, lock_minutes: float = 1.0) -> DataFrame:
+    return A.login_lockout(_log(spark, base), max_failures, lock_minutes)
