@@ -39,3 +39,33 @@ SELECT actor, actor_role, count(*) AS requests, count(*) FILTER (WHERE actor_rol
   count(*) - count(*) FILTER (WHERE actor_role IN ('admin', 'operator')) AS denied
 FROM (SELECT DISTINCT * FROM queue_actions) GROUP BY actor, actor_role
 """
+
+_NORM = ("CASE WHEN trim({c}) IN ('New', 'Investigating', 'Mitigating', 'Resolved', 'Dismissed') THEN trim({c}) "
+         "ELSE CASE lower(trim({c})) WHEN 'new' THEN 'New' WHEN 'investigating' THEN 'Investigating' "
+         "WHEN 'mitigating' THEN 'Mitigating' WHEN 'resolved' THEN 'Resolved' WHEN 'dismissed' THEN 'Dismissed' "
+         "WHEN 'start' THEN 'New' WHEN 'investigate' THEN 'Investigating' WHEN 'check' THEN 'Investigating' "
+         "WHEN 'mitigate' THEN 'Mitigating' WHEN 'fix' THEN 'Mitigating' WHEN 'resolve' THEN 'Resolved' "
+         "WHEN 'done' THEN 'Resolved' WHEN 'closed' THEN 'Resolved' WHEN 'close' THEN 'Resolved' "
+         "WHEN 'dismiss' THEN 'Dismissed' WHEN 'skip' THEN 'Dismissed' END END")
+
+BULK_UPDATE_OUTCOME_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM queue_actions),
+f AS (SELECT request_id, min(action_id) AS first_id FROM a GROUP BY request_id),
+r AS (SELECT a.*, {_NORM.format(c='a.requested_status')} AS new_status, a.action_id <> f.first_id AS retry
+      FROM a JOIN f ON a.request_id = f.request_id),
+q AS (SELECT shipment_id, {_NORM.format(c='status')} AS cur FROM service_queue)
+SELECT r.action_id, r.request_id, r.shipment_id, r.new_status,
+  CASE WHEN r.retry THEN 'retry'
+       WHEN r.actor_role IS NULL OR r.actor_role NOT IN ('operator', 'admin') THEN 'denied'
+       WHEN r.new_status IS NULL THEN 'invalid_status'
+       WHEN NOT (r.eta_action_at IS NULL OR trim(r.eta_action_at) = '')
+            AND TRY_CAST(r.eta_action_at AS TIMESTAMPTZ) IS NULL THEN 'invalid_eta'
+       WHEN q.shipment_id IS NULL THEN 'missing'
+       WHEN NOT coalesce(r.new_status = q.cur OR r.actor_role = 'admin' OR list_contains(
+            CASE q.cur WHEN 'New' THEN ['Investigating', 'Dismissed']
+                       WHEN 'Investigating' THEN ['Mitigating', 'Resolved', 'Dismissed']
+                       WHEN 'Mitigating' THEN ['Investigating', 'Resolved', 'Dismissed']
+                       ELSE CAST([] AS VARCHAR[]) END, r.new_status), false) THEN 'invalid_transition'
+       ELSE 'updated' END AS outcome
+FROM r LEFT JOIN q ON q.shipment_id = trim(r.shipment_id)
+"""

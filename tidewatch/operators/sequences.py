@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 
 def fold_sorted(df: DataFrame, keys: list[str], order: list[str], step: Callable, init: Callable,
-                schema: str) -> DataFrame:
+                schema: str, finish: Callable | None = None) -> DataFrame:
     """Run ``step(state, row) -> (state, out_row | None)`` over each key's rows in order.
 
-    ``init(key_tuple)`` gives a key's initial state.  Rows arrive as dicts;
-    the output rows must match ``schema``.
+    ``init(key_tuple)`` gives a key's initial state; ``finish(key, state)``,
+    when given, may emit one more row after a key's last row.  Rows arrive as
+    dicts; the output rows must match ``schema``.
     """
+    names = [f.split(" ")[0] for f in _fields(schema)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         state = None
@@ -33,11 +36,19 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[str], step: Callable
             for row in pdf.to_dict("records"):
                 k = tuple(row[c] for c in keys)
                 if k != current:
+                    if current is not None and finish is not None:
+                        last = finish(current, state)
+                        if last is not None:
+                            out.append(last)
                     current, state = k, init(k)
                 state, emitted = step(state, row)
                 if emitted is not None:
                     out.append(emitted)
-            yield pd.DataFrame(out, columns=[f.split(" ")[0] for f in _fields(schema)])
+            yield pd.DataFrame(out, columns=names)
+        if current is not None and finish is not None:
+            last = finish(current, state)
+            if last is not None:
+                yield pd.DataFrame([last], columns=names)
 
     clustered = df.repartition(*keys).sortWithinPartitions(*(keys + order))
     return clustered.mapInPandas(run, schema)

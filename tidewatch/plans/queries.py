@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import actions as AC
 from ..operators import audit as A
 from ..operators import mart as M
 from ..operators import quality as Q
@@ -266,3 +267,19 @@ def run_history(spark: SparkSession, base: str) -> DataFrame:
 
 def login_lockout(spark: SparkSession, base: str, max_failures: int = 5, lock_minutes: float = 1.0) -> DataFrame:
     return A.login_lockout(_log(spark, base), max_failures, lock_minutes)
+
+
+# ---------------------------------------------------------------- operator requests
+
+def bulk_update_outcome(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return AC.bulk_update_outcome(t.queue_actions, t.service_queue)
+
+
+def action_replay(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return AC.action_replay(t.queue_actions, t.service_queue)
+
+
+def action_permissions(spark: SparkSession, base: str) -> DataFrame:
+    return AC.action_permissions(Tables(spark, base).queue_actions)
