@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import actions as AC
 from ..operators import audit as A
+from ..operators import incidents as I
 from ..operators import mart as M
 from ..operators import quality as Q
 from ..operators import scoring as R
@@ -283,3 +284,31 @@ def action_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def action_permissions(spark: SparkSession, base: str) -> DataFrame:
     return AC.action_permissions(Tables(spark, base).queue_actions)
+
+
+# ---------------------------------------------------------------- incidents
+
+def incident_recommendations(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return I.incident_recommendations(_queue(spark, base), as_of)
+
+
+def incident_briefs(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return I.incident_briefs(_queue(spark, base), as_of)
+
+
+def incident_auto_open(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return I.incident_auto_open(t.incidents, t.service_queue, as_of)
+
+
+def incident_validate(spark: SparkSession, base: str) -> DataFrame:
+    return I.incident_validate(Tables(spark, base).incidents)
+
+
+def incident_list(spark: SparkSession, base: str, open_only: bool = False) -> DataFrame:
+    return I.incident_list(Tables(spark, base).incidents, open_only)
+
+
+def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return I.incident_timeline(t.incidents, t.activity_log, as_of)
