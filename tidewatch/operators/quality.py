@@ -152,8 +152,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float]) -> D
     hi = picked.select(*keys, F.col("_r").alias("_hi"), F.col("value").alias("_vhi"))
     q = (need.join(lo, keys + ["_lo"]).join(hi, keys + ["_hi"])
          .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_h") - F.col("_lo"))))
+    # one small row per group, read by several later joins: materialise it once
     return q.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pi", "_q"))), lambda s: s["_q"]).alias("cuts"))
+        F.transform(F.array_sort(F.collect_list(F.struct("_pi", "_q"))), lambda s: s["_q"]).alias("cuts")
+    ).checkpoint(eager=True)
 
 
 def psi_from_cuts(values: DataFrame, cuts: DataFrame, keys: list[str]) -> DataFrame:
@@ -200,7 +202,8 @@ def dq_psi(mart: DataFrame, recent_days: int = 14, baseline_days: int = 90) -> D
                        & (F.col("ship_date") <= d))
                 .withColumn("side", F.when(F.col("ship_date") > F.date_sub(d, recent_days), "recent")
                             .otherwise("baseline")))
-    values = _long_values(windowed, ["side"])
+    # read four times below (sizes, cuts, binning): keep the narrow long form once
+    values = _long_values(windowed, ["side"]).persist()
     cuts = exact_quantiles(values.where(F.col("side") == "baseline"), ["column_name"], PSI_PROBS)
     out = psi_from_cuts(values, cuts, ["column_name"])
     names = mart.sparkSession.createDataFrame([(c,) for c in PSI_COLUMNS], "column_name string")
