@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import actions as AC
 from ..operators import audit as A
+from ..operators import graph as G
 from ..operators import incidents as I
 from ..operators import mart as M
 from ..operators import quality as Q
@@ -16,6 +17,7 @@ from ..operators import scoring as R
 from ..operators import queuesync as QS
 from ..operators import workqueue as W
 from ..sources import tables as src
+from ..session import new_subdir
 from ..sources.tables import Tables
 
 
@@ -312,3 +314,54 @@ def incident_list(spark: SparkSession, base: str, open_only: bool = False) -> Da
 def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     return I.incident_timeline(t.incidents, t.activity_log, as_of)
+
+
+# ---------------------------------------------------------------- knowledge graph
+
+def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return G.graph_materialize(M.feature_mart_of(t), t.carriers, t.warehouses, t.customers, t.products,
+                               t.delay_events, t.service_queue)
+
+
+def triples_ntriples(spark: SparkSession, base: str) -> DataFrame:
+    """Write the triple set as N-Triples under the work folder and read the lines back."""
+    path = new_subdir(spark, "ntriples") + "/graph.nt"
+    G.write_ntriples(graph_materialize(spark, base), path)
+    return spark.read.text(path)
+
+
+def ontology_domain_check(spark: SparkSession, base: str) -> DataFrame:
+    return G.ontology_domain_check(graph_materialize(spark, base))
+
+
+def cq1_high_delay(spark: SparkSession, base: str) -> DataFrame:
+    return G.cq1_high_delay(graph_materialize(spark, base))
+
+
+def cq2_carrier_violations(spark: SparkSession, base: str) -> DataFrame:
+    return G.cq2_carrier_violations(graph_materialize(spark, base))
+
+
+def cq3_warehouse_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    return G.cq3_warehouse_hotspots(graph_materialize(spark, base))
+
+
+def cq4_top_risk(spark: SparkSession, base: str) -> DataFrame:
+    return G.cq4_top_risk(graph_materialize(spark, base))
+
+
+def competency_suite(spark: SparkSession, base: str) -> DataFrame:
+    return G.competency_suite(graph_materialize(spark, base))
+
+
+def shipment_evidence(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return G.shipment_evidence(t.shipments, t.customer_orders, t.carriers, t.warehouses, t.products, t.delay_events)
+
+
+def shipment_dossier(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    fm = M.feature_mart_of(t)
+    return G.shipment_dossier(t.service_queue, fm, R.feature_contributions(fm), shipment_evidence(spark, base),
+                              t.activity_log)
