@@ -46,3 +46,26 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str | None = "rank")
         return top
     # n rows at most: a single-partition window over them is bounded by n
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def running_totals(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "cum_") -> DataFrame:
+    """Add ``prefix + c`` = sum of ``c`` over all rows up to and including this one in ``order``.
+
+    Same distributed scheme as ``with_position``: range-partitioned sort,
+    checkpoint, per-partition totals (one row per partition) and offsets, then
+    a running sum inside each partition.
+    """
+    work_dir(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    # the running sum inside a partition follows the sort order kept by _idx
+    wp = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.sum(c).over(wp))
+    return out.drop("_pid", "_idx", *[f"_o_{c}" for c in cols])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import actions as AC
 from ..operators import audit as A
+from ..operators import evaluation as E
 from ..operators import graph as G
 from ..operators import incidents as I
 from ..operators import mart as M
@@ -365,3 +366,36 @@ def shipment_dossier(spark: SparkSession, base: str) -> DataFrame:
     fm = M.feature_mart_of(t)
     return G.shipment_dossier(t.service_queue, fm, R.feature_contributions(fm), shipment_evidence(spark, base),
                               t.activity_log)
+
+
+# ---------------------------------------------------------------- evaluation of the scorecard
+
+def scored_test_rows(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    """Test-split rows with label y and scorecard probability p."""
+    fm = feature_mart(spark, base)
+    split = M.time_split(fm).where(F.col("split") == "test").select("shipment_id")
+    scores = R.risk_scorecard(fm, threshold).where(F.col("risk_score").isNotNull())
+    return (fm.select("shipment_id", F.col("delivered_late").alias("y"))
+            .join(split, "shipment_id").join(scores.select("shipment_id", F.col("risk_score").alias("p")),
+                                             "shipment_id"))
+
+
+def clf_metrics(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    return E.clf_metrics(scored_test_rows(spark, base), threshold)
+
+
+def clf_auc(spark: SparkSession, base: str) -> DataFrame:
+    return E.clf_auc(scored_test_rows(spark, base))
+
+
+def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    return E.threshold_sweep(scored_test_rows(spark, base))
+
+
+def model_monitor_auc(spark: SparkSession, base: str) -> DataFrame:
+    fm = feature_mart(spark, base)
+    rows = (R.risk_scorecard(fm).where(F.col("risk_score").isNotNull())
+            .join(fm.where(F.col("delivered_late").isNotNull()).select("shipment_id", F.col("delivered_late").alias("y")),
+                  "shipment_id")
+            .select("ship_date", "y", F.col("risk_score").alias("p")))
+    return E.daily_auc(rows)
