@@ -13,11 +13,13 @@ from ..operators import evaluation as E
 from ..operators import graph as G
 from ..operators import incidents as I
 from ..operators import mart as M
+from ..operators import models as MD
 from ..operators import quality as Q
 from ..operators import scoring as R
 from ..operators import queuesync as QS
 from ..operators import workqueue as W
 from ..sources import tables as src
+from ..functions.scorecard import FEATURES
 from ..session import new_subdir
 from ..sources.tables import Tables
 
@@ -399,3 +401,51 @@ def model_monitor_auc(spark: SparkSession, base: str) -> DataFrame:
                   "shipment_id")
             .select("ship_date", "y", F.col("risk_score").alias("p")))
     return E.daily_auc(rows)
+
+
+# ---------------------------------------------------------------- delay models
+
+def _model_rows(spark: SparkSession, base: str):
+    fm = feature_mart(spark, base)
+    rows = MD.training_rows(fm, M.time_split(fm)).persist()
+    return fm, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+
+def baseline_logistic(spark: SparkSession, base: str) -> DataFrame:
+    _, train, test = _model_rows(spark, base)
+    return MD.baseline_logistic(train, test)
+
+
+def challenger_gbt(spark: SparkSession, base: str, rounds: int = MD.DEFAULT_ROUNDS) -> DataFrame:
+    _, train, test = _model_rows(spark, base)
+    return MD.challenger_gbt(train, test, rounds)
+
+
+def calibrated_challenger(spark: SparkSession, base: str, rounds: int = MD.DEFAULT_ROUNDS) -> DataFrame:
+    _, train, test = _model_rows(spark, base)
+    return MD.calibrated_challenger(train, test, rounds)
+
+
+def model_selection(spark: SparkSession, base: str, rounds: int = MD.DEFAULT_ROUNDS) -> DataFrame:
+    _, train, test = _model_rows(spark, base)
+    return MD.model_selection(train, test, rounds)[0]
+
+
+def shapley_contributions(spark: SparkSession, base: str, rounds: int = MD.DEFAULT_ROUNDS) -> DataFrame:
+    """Exact Shapley values of the challenger's margin for the queued shipments."""
+    fm, train, _ = _model_rows(spark, base)
+    model = MD.fit_gbt(train, rounds)
+    means = MD.standardizer(train)
+    queued = (fm.join(_queue(spark, base).select("shipment_id"), "shipment_id", "left_semi")
+              .select("shipment_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
+              .dropna(subset=FEATURES))
+    return MD.shapley_contributions(model, queued, {f: m for f, (m, _) in means.items()})
+
+
+def daily_risk_scoring(spark: SparkSession, base: str, top: int = 50, rounds: int = MD.DEFAULT_ROUNDS) -> DataFrame:
+    """Score the newest ship date with the selected model and return the top of the queue."""
+    fm, train, test = _model_rows(spark, base)
+    comparison, models = MD.model_selection(train, test, rounds)
+    models["_means"] = MD.standardizer(train)
+    chosen = comparison.where("selected").first()
+    return MD.score_batch(fm, chosen.model, models, chosen.best_threshold, top)
