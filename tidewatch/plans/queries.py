@@ -11,6 +11,7 @@ from ..operators import actions as AC
 from ..operators import audit as A
 from ..operators import evaluation as E
 from ..operators import graph as G
+from ..operators import health as H
 from ..operators import incidents as I
 from ..operators import mart as M
 from ..operators import models as MD
@@ -30,8 +31,23 @@ def raw_table_load(spark: SparkSession, base: str) -> DataFrame:
     return src.raw_table_counts(spark, base)
 
 
+_MARTS: dict[tuple[int, str], DataFrame] = {}
+
+
 def feature_mart(spark: SparkSession, base: str) -> DataFrame:
-    return M.feature_mart_of(Tables(spark, base))
+    """The feature mart of a folder; built once per session and kept (memory, then disk)
+    because most queries and every composite report read it."""
+    key = (id(spark), base)
+    if key not in _MARTS:
+        _MARTS[key] = M.feature_mart_of(Tables(spark, base)).persist()
+    return _MARTS[key]
+
+
+def clear_cache() -> None:
+    """Forget kept marts (after the tables of a folder changed)."""
+    for df in _MARTS.values():
+        df.unpersist()
+    _MARTS.clear()
 
 
 def kpi_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +72,7 @@ def latest_batch(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
 
 def shipment_lookup(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return M.shipment_lookup(t.raw("queue_actions").select("shipment_id"), M.feature_mart_of(t))
+    return M.shipment_lookup(t.raw("queue_actions").select("shipment_id"), feature_mart(spark, base))
 
 
 def time_split(spark: SparkSession, base: str, test_fraction: float = 0.2) -> DataFrame:
@@ -96,7 +112,7 @@ def dq_psi_history_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, base: str) -> DataFrame:
-    fm = feature_mart(spark, base).persist()
+    fm = feature_mart(spark, base)
     return Q.quality_gate_report(Q.dq_schema(spark, base), Q.dq_row_count(fm), Q.dq_nulls(fm),
                                  dq_foreign_keys(spark, base), Q.dq_ranges(fm), Q.dq_psi(fm))
 
@@ -323,7 +339,7 @@ def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None)
 
 def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return G.graph_materialize(M.feature_mart_of(t), t.carriers, t.warehouses, t.customers, t.products,
+    return G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers, t.products,
                                t.delay_events, t.service_queue)
 
 
@@ -365,7 +381,7 @@ def shipment_evidence(spark: SparkSession, base: str) -> DataFrame:
 
 def shipment_dossier(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    fm = M.feature_mart_of(t)
+    fm = feature_mart(spark, base)
     return G.shipment_dossier(t.service_queue, fm, R.feature_contributions(fm), shipment_evidence(spark, base),
                               t.activity_log)
 
@@ -449,3 +465,44 @@ def daily_risk_scoring(spark: SparkSession, base: str, top: int = 50, rounds: in
     models["_means"] = MD.standardizer(train)
     chosen = comparison.where("selected").first()
     return MD.score_batch(fm, chosen.model, models, chosen.best_threshold, top)
+
+
+# ---------------------------------------------------------------- health and monitoring
+
+def freshness(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    from ..functions.common import parse_ts
+    return H.freshness({
+        "shipments": t.raw("shipments").select(F.col("ingested_at").alias("ts")),
+        "queue_batches": t.raw("queue_batches").select(F.col("scored_at").alias("ts")),
+        "queue_actions": t.raw("queue_actions").select(F.col("requested_at").alias("ts")),
+        "activity_log": t.raw("activity_log").select(parse_ts(F.col("created_at")).alias("ts")),
+        "incidents": t.raw("incidents").select(F.col("updated_at").alias("ts")),
+    }, as_of)
+
+
+def health_checks(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return H.health_checks(t.raw("shipments").select(F.col("ingested_at").alias("ts")),
+                           quality_gate_report(spark, base), clf_auc(spark, base), t.raw("service_queue"),
+                           queue_parity(spark, base), audit_verify(spark, base), as_of)
+
+
+def runtime_score(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return H.runtime_score(health_checks(spark, base, as_of))
+
+
+def decision_board(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return H.decision_board(health_checks(spark, base, as_of))
+
+
+def monitoring_payload(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    checks = health_checks(spark, base, as_of).persist()
+    return H.monitoring_payload(kpi_snapshot(spark, base), clf_auc(spark, base), queue_summary(spark, base),
+                                risk_queue_metrics(spark, base), quality_gate_report(spark, base),
+                                H.runtime_score(checks))
+
+
+def metric_series(spark: SparkSession, base: str, as_of: str | None = None, prefix: str = "ops.",
+                  env: str = "dev") -> DataFrame:
+    return H.metric_series(monitoring_payload(spark, base, as_of), as_of, prefix, env)
