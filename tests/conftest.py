@@ -8,10 +8,10 @@ from tidewatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # a fresh checkpoint folder for this test session only
-    path = tempfile.mkdtemp(prefix="tidewatch-test-")
-    s = build_session("local[8]", shuffle_partitions=8, app="tidewatch-tests",
-                      extra={"spark.checkpoint.dir": path})
+    s = build_session("local[8]", shuffle_partitions=8, app="tidewatch-tests")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        # no shared folder configured: a fresh one for this test session only
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-test-"))
     yield s
     s.stop()
 

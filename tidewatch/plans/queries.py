@@ -23,6 +23,7 @@ from ..sources import tables as src
 from ..functions.scorecard import FEATURES
 from ..session import new_subdir
 from ..sources.tables import Tables
+from ..streaming import jobs as ST
 
 
 # ---------------------------------------------------------------- sources, mart, KPI
@@ -506,3 +507,37 @@ def monitoring_payload(spark: SparkSession, base: str, as_of: str | None = None)
 def metric_series(spark: SparkSession, base: str, as_of: str | None = None, prefix: str = "ops.",
                   env: str = "dev") -> DataFrame:
     return H.metric_series(monitoring_payload(spark, base, as_of), as_of, prefix, env)
+
+
+# ---------------------------------------------------------------- streaming jobs (run to completion)
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return new_subdir(spark, f"streams/{name}")
+
+
+def monitor_windows(spark: SparkSession, base: str) -> DataFrame:
+    return ST.monitor_windows_stream(spark, src.table_path(base, "shipments"), _stream_dir(spark, "monitor_windows"))
+
+
+def stream_kpi(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_kpi_stream(spark, src.table_path(base, "shipments"), _stream_dir(spark, "stream_kpi"))
+
+
+def activity_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return ST.activity_sessions_stream(spark, src.table_path(base, "activity_log"),
+                                       _stream_dir(spark, "activity_sessions"))
+
+
+def activity_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return ST.activity_dedup_stream(spark, src.table_path(base, "activity_log"), _stream_dir(spark, "activity_dedup"))
+
+
+def stream_login_lockout(spark: SparkSession, base: str) -> DataFrame:
+    return ST.login_lockout_stream(spark, src.table_path(base, "activity_log"),
+                                   _stream_dir(spark, "stream_login_lockout"))
+
+
+def stream_queue_sync(spark: SparkSession, base: str) -> DataFrame:
+    out = ST.queue_sync_stream(spark, src.table_path(base, "queue_batches"), _queue(spark, base),
+                               _stream_dir(spark, "stream_queue_sync"))
+    return out.select("shipment_id", "risk_score", "risk_band", "status", "owner", "created_at", "updated_at")
