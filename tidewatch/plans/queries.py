@@ -19,6 +19,7 @@ from ..operators import quality as Q
 from ..operators import scoring as R
 from ..operators import queuesync as QS
 from ..operators import workqueue as W
+from . import publish as PB
 from ..sources import tables as src
 from ..functions.scorecard import FEATURES
 from ..session import new_subdir
@@ -541,3 +542,55 @@ def stream_queue_sync(spark: SparkSession, base: str) -> DataFrame:
     out = ST.queue_sync_stream(spark, src.table_path(base, "queue_batches"), _queue(spark, base),
                                _stream_dir(spark, "stream_queue_sync"))
     return out.select("shipment_id", "risk_score", "risk_band", "status", "owner", "created_at", "updated_at")
+
+
+# ---------------------------------------------------------------- publication and incremental mart
+
+MART_TABLES = ["model_features", "kpi_daily", "delay_root_cause"]
+
+
+def build_mart_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    fm = feature_mart(spark, base)
+    return {"model_features": fm, "kpi_daily": M.kpi_daily(fm), "delay_root_cause": delay_root_cause(spark, base)}
+
+
+def mart_publish(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish the three mart tables as one version and report their published row counts."""
+    root = root or new_subdir(spark, "marts")
+    PB.publish_tables(spark, root, build_mart_tables(spark, base), {"model_features": ["ship_date"]})
+    return PB.publish_counts(spark, root, MART_TABLES)
+
+
+def incremental_mart_merge(spark: SparkSession, base: str, cutoff: str = "2026-06-01T00:00:00Z",
+                           root: str | None = None) -> DataFrame:
+    """Mart built from shipments ingested up to ``cutoff``, then the later arrivals
+    merged in by shipment_id; the merge point is recorded so a restart resumes after it."""
+    root = root or new_subdir(spark, "incremental")
+    t = Tables(spark, base)
+    ships = t.raw("shipments")
+    ts = F.lit(cutoff).cast("timestamp")
+
+    def build(s: DataFrame) -> DataFrame:
+        return M.feature_mart(s, t.raw("customer_orders"), t.carriers, t.warehouses, t.products,
+                              t.raw("delay_events"))
+
+    state = f"{root}/state"
+    mark = PB._read_text(spark, f"{state}/MERGED_UNTIL")
+    if mark is None:
+        PB.publish_tables(spark, state, {"mart": build(ships.where(F.col("ingested_at") <= ts))})
+        PB._write_text(spark, f"{state}/MERGED_UNTIL", cutoff)
+        mark = cutoff
+    arrived = ships.where(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
+    newest = arrived.agg(F.max("ingested_at")).first()[0]
+    if newest is not None:
+        fresh = build(arrived)
+        merged = PB.merge_mart(PB.read_published(spark, state, "mart"), fresh)
+        PB.publish_tables(spark, state, {"mart": merged})
+        PB._write_text(spark, f"{state}/MERGED_UNTIL", newest.isoformat())
+    return PB.read_published(spark, state, "mart").select(*PB.INCREMENTAL_COLUMNS)
+
+
+def daily_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """End-to-end daily run over the folder (see ``plans.daily``)."""
+    from . import daily
+    return daily.daily_run(spark, base, root or new_subdir(spark, "daily"))
