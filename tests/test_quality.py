@@ -54,9 +54,10 @@ def test_exact_quantiles_match_numpy(spark):
     b = rng.integers(0, 5, size=41).astype(float)
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b]
     df = spark.createDataFrame(rows, "column_name string, value double")
-    got = {r.column_name: r.cuts for r in Q.exact_quantiles(df, ["column_name"], Q.PSI_PROBS).collect()}
-    for k, arr in (("a", a), ("b", b)):
-        assert np.allclose(got[k], np.quantile(arr, Q.PSI_PROBS), atol=1e-12)
+    for limit in (Q.IN_TASK_QUANTILE_LIMIT, 0):  # in-task aggregate and distributed sort
+        got = {r.column_name: r.cuts for r in Q.exact_quantiles(df, ["column_name"], Q.PSI_PROBS, limit).collect()}
+        for k, arr in (("a", a), ("b", b)):
+            assert np.allclose(got[k], np.quantile(arr, Q.PSI_PROBS), atol=1e-12)
 
 
 def test_history_psi_close_to_exact(spark, sf001):

@@ -127,14 +127,25 @@ def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- drift (PSI)
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Linear-interpolation quantiles per key group, exact, without gathering a group in one task.
+# Largest group whose values one task may hold for the exact ``percentile`` aggregate.
+IN_TASK_QUANTILE_LIMIT = 2_000_000
 
-    Values are sorted with a distributed sort and numbered (``with_position``);
-    for each group only the two ranks around each requested quantile are
-    picked, so the per-group work after the sort is constant.
-    Returns keys + ``cuts`` (array of doubles in ``probs`` order).
+
+def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float],
+                    in_task_limit: int = IN_TASK_QUANTILE_LIMIT) -> DataFrame:
+    """Linear-interpolation quantiles per key group, exact.
+
+    Groups are counted first (one small row per group).  When every group is
+    at most ``in_task_limit`` values, Spark's exact ``percentile`` aggregate
+    computes them (a group's values fit one task).  Larger groups are never
+    gathered: values are sorted with a distributed sort and numbered
+    (``with_position``), and only the two ranks around each requested
+    quantile are picked.  Returns keys + ``cuts`` (doubles in ``probs`` order).
     """
+    largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= in_task_limit:
+        return values.groupBy(*keys).agg(
+            F.percentile("value", F.array(*[F.lit(float(p)) for p in probs])).alias("cuts"))
     pos = with_position(values.select(*keys, "value"), [F.col(k) for k in keys] + [F.col("value")], "_gpos")
     counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
