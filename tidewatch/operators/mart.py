@@ -46,13 +46,14 @@ def feature_mart(shipments_raw: DataFrame, orders_raw: DataFrame, carriers: Data
     products grow with the data, so their join strategy is left to Spark's
     size-checked broadcast threshold (AQE re-plans at runtime).
     """
-    s = (shipments_raw.repartition("order_id")
-         .dropDuplicates(["order_id", "shipment_id"])
-         .select("shipment_id", "order_id", "carrier_id", "ship_date", "distance_km", "weather_severity",
-                 "warehouse_load_pct", "delivered_on_time", "delay_hours"))
-    o = (orders_raw.dropDuplicates(["order_id"])
-         .select("order_id", "order_date", "customer_id", "product_id", "warehouse_id", "promised_days",
-                 "order_value_usd", "peak_flag"))
+    # copies are whole-row copies: a keys-only hash aggregate over the projected
+    # columns removes them (no sort-based first() over string payloads)
+    s = (shipments_raw.select("shipment_id", "order_id", "carrier_id", "ship_date", "distance_km",
+                              "weather_severity", "warehouse_load_pct", "delivered_on_time", "delay_hours")
+         .repartition("order_id").distinct())
+    o = (orders_raw.select("order_id", "order_date", "customer_id", "product_id", "warehouse_id", "promised_days",
+                           "order_value_usd", "peak_flag")
+         .repartition("order_id").distinct())
     c = carriers.dropDuplicates(["carrier_id"]).select(
         "carrier_id", F.col("reliability_score").alias("carrier_reliability_score"))
     w = warehouses.dropDuplicates(["warehouse_id"]).select("warehouse_id", "avg_pick_minutes")

@@ -73,6 +73,10 @@ COPY_KEYS: dict[str, list[str]] = {
 }
 
 
+# Tables kept with one row per key by their writers: reading them needs no deduplication shuffle.
+UNIQUE_TABLES = {"customers", "products", "warehouses", "carriers", "service_queue", "incidents", "queue_batches"}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -118,7 +122,7 @@ def read_table(spark: SparkSession, base: str, name: str, dedup: bool = False) -
             else:
                 cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         df = stored.select(*cols)
-    if dedup:
+    if dedup and name not in UNIQUE_TABLES:
         df = df.dropDuplicates(COPY_KEYS[name])
     return df
 
