@@ -11,6 +11,7 @@ CASES = [
     ("delay_root_cause", Q.DELAY_ROOT_CAUSE_SQL, True),
     ("kpi_snapshot", Q.KPI_SNAPSHOT_SQL, False),
     ("kpi_rolling7", Q.KPI_ROLLING7_SQL, False),
+    ("kpi_recent", Q.KPI_RECENT_SQL, True),
     ("latest_batch", Q.LATEST_BATCH_SQL, True),
     ("shipment_lookup", Q.SHIPMENT_LOOKUP_SQL, False),
     ("time_split", Q.TIME_SPLIT_SQL, False),

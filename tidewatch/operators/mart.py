@@ -129,6 +129,11 @@ def kpi_snapshot(kpi: DataFrame, root_cause: DataFrame) -> DataFrame:
         F.coalesce(F.col("top_causes"), F.array().cast("array<string>")).alias("top_causes"))
 
 
+def kpi_recent(kpi: DataFrame, n: int = 30) -> DataFrame:
+    """The newest ``n`` KPI days, returned oldest first (for trend charts)."""
+    return kpi.orderBy(F.col("ship_date").desc()).limit(n).orderBy("ship_date")
+
+
 def kpi_rolling7(kpi: DataFrame) -> DataFrame:
     """7-row rolling on-time rate for every KPI day.
 

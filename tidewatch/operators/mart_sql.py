@@ -65,6 +65,10 @@ SELECT ship_date,
 FROM kpi WINDOW w AS (ORDER BY ship_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+KPI_RECENT_SQL = f"""
+SELECT * FROM (SELECT * FROM ({KPI_DAILY_SQL}) ORDER BY ship_date DESC LIMIT 30) ORDER BY ship_date
+"""
+
 LATEST_BATCH_SQL = f"""
 WITH feature_mart AS ({FEATURE_MART_SQL})
 SELECT shipment_id, ship_date, order_id, distance_km, weather_severity, warehouse_load_pct,

@@ -226,6 +226,26 @@ def dq_psi(mart: DataFrame, recent_days: int = 14, baseline_days: int = 90) -> D
             .withColumn("status", psi_status(F.col("psi"))))
 
 
+def dq_psi_rows(mart: DataFrame, recent_rows: int = 14, baseline_rows: int = 90) -> DataFrame:
+    """PSI with row-count windows: the newest ``recent_rows`` mart rows by
+    (ship_date, shipment_id) descending against the next ``baseline_rows``.
+
+    Only ``recent_rows + baseline_rows`` rows are taken (a per-task top-k), so
+    numbering them needs no global window over the mart.  With the default 14
+    recent rows the minimum of 20 values is never met and PSI is 0 (the
+    original gate's behaviour, kept for comparison with it).
+    """
+    order = [F.col("ship_date").desc(), F.col("shipment_id").desc()]
+    top = mart.orderBy(*order).limit(recent_rows + baseline_rows)
+    # at most recent_rows + baseline_rows rows
+    top = top.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
+    top = top.withColumn("side", F.when(F.col("_r") <= recent_rows, "recent").otherwise("baseline"))
+    values = _long_values(top, ["side"])
+    cuts = exact_quantiles(values.where(F.col("side") == "baseline"), ["column_name"], PSI_PROBS)
+    out = psi_from_cuts(values, cuts, ["column_name"])
+    return out.withColumn("status", psi_status(F.col("psi")))
+
+
 def dq_psi_history_approx(mart: DataFrame, sketch_k: int = 2000) -> DataFrame:
     """Monthly PSI of each drift column against all earlier months.
 

@@ -64,6 +64,16 @@ def kpi_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return M.kpi_snapshot(kpi_daily(spark, base), delay_root_cause(spark, base))
 
 
+def kpi_recent(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
+    return M.kpi_recent(kpi_daily(spark, base), n)
+
+
+def evidence_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Size and SHA-256 of every input table file of the folder."""
+    from ..sources.files import evidence_manifest as manifest
+    return manifest(spark, [src.table_path(base, n) for n in src.SCHEMAS])
+
+
 def kpi_rolling7(spark: SparkSession, base: str) -> DataFrame:
     return M.kpi_rolling7(kpi_daily(spark, base))
 
