@@ -53,20 +53,15 @@ _REPLAY_SCHEMA = ("shipment_id string, status string, owner string, note string,
                   "updated_at string, applied bigint, rejected bigint")
 
 
-def _replay_step(state, row):
-    if row["_kind"] == 0:
-        return {"sid": row["_sid"], "norm": row["_cur"], "status": row["status"], "owner": row["owner"],
-                "note": row["note"], "eta": row["eta_action_at"], "updated": row["updated_at"],
-                "applied": 0, "rejected": 0}, None
-    if state is None:
-        return state, None
+def _judge(state, row):
+    """Apply one request to a shipment's state; returns the outcome."""
     if row["_pre"] is not None:
         state["rejected"] += 1
-        return state, None
+        return row["_pre"]
     new, cur, role = row["new_status"], state["norm"], row["actor_role"]
     if not (new == cur or role == "admin" or new in OPERATOR_MOVES.get(cur, [])):
         state["rejected"] += 1
-        return state, None
+        return "invalid_transition"
     state["norm"] = state["status"] = new
     if row["owner"] is not None:
         state["owner"] = row["owner"]
@@ -76,9 +71,29 @@ def _replay_step(state, row):
         state["eta"] = row["_eta_text"]
     state["updated"] = row["_req_text"]
     state["applied"] += 1
+    return "updated"
+
+
+def _replay_step(state, row):
+    if row["_kind"] == 0:
+        return {"sid": row["_sid"], "norm": row["_cur"], "status": row["status"], "owner": row["owner"],
+                "note": row["note"], "eta": row["eta_action_at"], "updated": row["updated_at"],
+                "applied": 0, "rejected": 0}, None
+    if state is not None:
+        _judge(state, row)
     return state, None
 
 
+def _outcome_step(state, row):
+    if row["_kind"] == 0:
+        return _replay_step(state, row)
+    if state is None:
+        return state, None
+    outcome = _judge(state, row)
+    return state, {"action_id": row["action_id"], "shipment_id": row["_sid"], "new_status": row["new_status"],
+                   "outcome": outcome}
+
+
 def _replay_finish(key, state):
     if state is None:
         return None
@@ -87,13 +102,7 @@ def _replay_finish(key, state):
             "rejected": state["rejected"]}
 
 
-def action_replay(actions: DataFrame, queue: DataFrame) -> DataFrame:
-    """Workflow state per queue shipment after applying all requests in time order.
-
-    Each shipment's stored row and its requests are streamed in order through
-    one fold (``fold_sorted``): a request's guard depends on the status left
-    by the requests before it.
-    """
+def _replay_rows(actions: DataFrame, queue: DataFrame) -> DataFrame:
     req = (judged_requests(actions).where(~F.col("_retry"))
            .select("_sid", F.lit(1).alias("_kind"), "requested_at", "action_id", "actor_role", "new_status", "owner",
                    "note", "_eta_text", "_pre", iso_utc_text(F.col("requested_at")).alias("_req_text")))
@@ -102,6 +111,23 @@ def action_replay(actions: DataFrame, queue: DataFrame) -> DataFrame:
                         "eta_action_at", "updated_at")
     # requests for shipments outside the queue can never apply: drop them before the fold
     req = req.join(base.select("_sid"), "_sid", "left_semi")
-    rows = base.unionByName(req, allowMissingColumns=True)
-    return fold_sorted(rows, ["_sid"], ["_kind", "requested_at", "action_id"], _replay_step, lambda k: None,
+    return base.unionByName(req, allowMissingColumns=True)
+
+
+def action_replay_outcomes(actions: DataFrame, queue: DataFrame) -> DataFrame:
+    """Outcome of every replayed request for a queued shipment, judged against the
+    state left by the requests before it."""
+    return fold_sorted(_replay_rows(actions, queue), ["_sid"], ["_kind", "requested_at", "action_id"],
+                       _outcome_step, lambda k: None,
+                       "action_id bigint, shipment_id string, new_status string, outcome string")
+
+
+def action_replay(actions: DataFrame, queue: DataFrame) -> DataFrame:
+    """Workflow state per queue shipment after applying all requests in time order.
+
+    Each shipment's stored row and its requests are streamed in order through
+    one fold (``fold_sorted``): a request's guard depends on the status left
+    by the requests before it.
+    """
+    return fold_sorted(_replay_rows(actions, queue), ["_sid"], ["_kind", "requested_at", "action_id"], _replay_step, lambda k: None,
                        _REPLAY_SCHEMA, _replay_finish)

@@ -122,6 +122,14 @@ def _run_step(spark, base, run_root, step, rounds, as_of, results, run_id):
                               "driver_3", "recommended_action")
         synced = QS.queue_sync(t.service_queue, QS.queue_normalize(batch))
         PB.publish_tables(spark, f"{run_root}/queue", {"service_queue": synced})
+        c = QS.queue_sync_counts(t.service_queue, batch).first()
+        from . import jobs as J
+        row = J._audit_row(1, "store-pipeline", "pipeline", "system", "queue_sync", "queue", "bulk",
+                           {"added_count": c.added, "duplicate_rows_dropped": c.duplicate_rows_dropped,
+                            "pruned_count": c.pruned, "retained_count": c.retained, "rows": c.rows},
+                           {}, {"queue_size": c.rows, "rows": c.rows}, "daily scoring sync", f"{run_id}-sync",
+                           dt.datetime.now(dt.timezone.utc).isoformat())
+        J._append_audit(spark, run_root, base, spark.createDataFrame([row], J._AUDIT_INPUT))
         return "success", export.count()
     if step == "graph":
         triples = G.graph_materialize(mart, t.carriers, t.warehouses, t.customers, t.products, t.delay_events,
