@@ -47,9 +47,10 @@ def feature_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def clear_cache() -> None:
     """Forget kept marts (after the tables of a folder changed)."""
-    for df in _MARTS.values():
-        df.unpersist()
-    _MARTS.clear()
+    for cache in (_MARTS, _GRAPHS):
+        for df in cache.values():
+            df.unpersist()
+        cache.clear()
 
 
 def kpi_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -349,10 +350,17 @@ def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None)
 
 # ---------------------------------------------------------------- knowledge graph
 
+_GRAPHS: dict[tuple[int, str], DataFrame] = {}
+
+
 def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers, t.products,
-                               t.delay_events, t.service_queue)
+    """The triple set of a folder; kept per session like the mart (graph questions reuse it)."""
+    key = (id(spark), base)
+    if key not in _GRAPHS:
+        t = Tables(spark, base)
+        _GRAPHS[key] = G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers,
+                                           t.products, t.delay_events, t.service_queue).persist()
+    return _GRAPHS[key]
 
 
 def triples_ntriples(spark: SparkSession, base: str) -> DataFrame:
