@@ -31,7 +31,11 @@ def bulk_update_outcome(actions: DataFrame, queue: DataFrame) -> DataFrame:
     req = judged_requests(actions)
     current = queue.select(F.col("shipment_id").alias("_sid"), normalize_status(F.col("status")).alias("_cur"),
                            F.lit(True).alias("_in_q"))
-    j = req.join(current, "_sid", "left")
+    # blank ids can match no queue row: keep them out of the join so they cannot pile up in one task
+    has_id = F.col("_sid").isNotNull() & (F.col("_sid") != "")
+    j = req.where(has_id).join(current, "_sid", "left").unionByName(
+        req.where(~has_id).select("*", F.lit(None).cast("string").alias("_cur"),
+                                  F.lit(None).cast("boolean").alias("_in_q")))
     outcome = (F.when(F.col("_retry"), F.lit("retry"))
                .when(F.col("_pre").isNotNull(), F.col("_pre"))
                .when(F.col("_in_q").isNull(), F.lit("missing"))
@@ -109,8 +113,9 @@ def _replay_rows(actions: DataFrame, queue: DataFrame) -> DataFrame:
     base = queue.select(F.col("shipment_id").alias("_sid"), F.lit(0).alias("_kind"),
                         normalize_status(F.col("status")).alias("_cur"), "status", "owner", "note",
                         "eta_action_at", "updated_at")
-    # requests for shipments outside the queue can never apply: drop them before the fold
-    req = req.join(base.select("_sid"), "_sid", "left_semi")
+    # requests for shipments outside the queue (blank ids included) can never apply:
+    # drop them before the fold
+    req = req.where(F.col("_sid") != "").join(base.select("_sid"), "_sid", "left_semi")
     return base.unionByName(req, allowMissingColumns=True)
 
 
