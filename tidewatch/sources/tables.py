@@ -20,7 +20,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-# The seven raw domain tables, columns in their contractual order.
+# The seven raw domain tables, columns in their declared order.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "customers": _schema(("customer_id", S), ("segment", S), ("region", S), ("join_date", DT)),
     "products": _schema(("product_id", S), ("category", S), ("weight_kg", D), ("price_usd", D)),
