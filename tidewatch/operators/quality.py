@@ -232,8 +232,9 @@ def dq_psi_rows(mart: DataFrame, recent_rows: int = 14, baseline_rows: int = 90)
 
     Only ``recent_rows + baseline_rows`` rows are taken (a per-task top-k), so
     numbering them needs no global window over the mart.  With the default 14
-    recent rows the minimum of 20 values is never met and PSI is 0 (the
-    original gate's behaviour, kept for comparison with it).
+    recent rows the minimum of 20 values is never met and PSI is 0: row
+    windows that small cannot show drift, which is why the gate itself uses
+    day windows (``dq_psi``).
     """
     order = [F.col("ship_date").desc(), F.col("shipment_id").desc()]
     top = mart.orderBy(*order).limit(recent_rows + baseline_rows)
