@@ -28,13 +28,17 @@ from . import queries as q
 STEPS = ["load", "marts", "quality", "train", "score", "graph", "report", "status"]
 
 
-def _done(spark, root: str, step: str) -> int | None:
+def _done(spark, root: str, step: str) -> tuple[int, str] | None:
+    """(rows, output folder) of a step completed by an earlier run on the same input."""
     text = PB._read_text(spark, f"{root}/steps/{step}.done")
-    return int(text) if text is not None else None
+    if text is None:
+        return None
+    rows, _, path = text.partition("|")
+    return int(rows), path
 
 
-def _mark(spark, root: str, step: str, rows: int) -> None:
-    PB._write_text(spark, f"{root}/steps/{step}.done", str(rows))
+def _mark(spark, root: str, step: str, rows: int, path: str) -> None:
+    PB._write_text(spark, f"{root}/steps/{step}.done", f"{rows}|{path}", overwrite=False)
 
 
 def daily_run(spark: SparkSession, base: str, root: str, rounds: int = MD.DEFAULT_ROUNDS,
@@ -56,17 +60,19 @@ def daily_run(spark: SparkSession, base: str, root: str, rounds: int = MD.DEFAUL
                 continue
             prior = _done(spark, run_root, step)
             if prior is not None and step != "status":
-                results.append((step, i, "success", prior))
+                results.append((step, i, "success", prior[0]))
                 continue
-            status, rows = _run_step(spark, base, run_root, step, rounds, as_of, results, run_id)
-            if status == "success":
-                _mark(spark, run_root, step, rows)
+            # every output of this run goes to its own folder; nothing of an earlier run is replaced
+            out = f"{run_root}/out/{run_id}/{step}"
+            status, rows = _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id)
+            if status == "success" and step != "status":
+                _mark(spark, run_root, step, rows, out)
             results.append((step, i, status, rows))
             stopped = status == "failed" and stop_on_failed_gate
     return spark.createDataFrame(results, "step string, ordinal int, status string, rows bigint")
 
 
-def _run_step(spark, base, run_root, step, rounds, as_of, results, run_id):
+def _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id):
     t = Tables(spark, base)
     if step == "load":
         counts = src.raw_table_counts(spark, base)
@@ -80,8 +86,8 @@ def _run_step(spark, base, run_root, step, rounds, as_of, results, run_id):
         mart = PB.read_published(spark, f"{run_root}/marts", "model_features")
         report = Q.quality_gate_report(Q.dq_schema(spark, base), Q.dq_row_count(mart), Q.dq_nulls(mart),
                                        q.dq_foreign_keys(spark, base), Q.dq_ranges(mart), Q.dq_psi(mart))
-        report.write.mode("overwrite").json(f"{run_root}/quality_report")
-        report = spark.read.json(f"{run_root}/quality_report")
+        report.write.json(f"{out}/quality_report")
+        report = spark.read.json(f"{out}/quality_report")
         try:
             Q.enforce_gate(report)
         except Q.QualityGateFailed:
@@ -91,25 +97,26 @@ def _run_step(spark, base, run_root, step, rounds, as_of, results, run_id):
     if step == "train":
         rows = MD.training_rows(mart, q.M.time_split(mart)).persist()
         comparison, models = MD.model_selection(rows.where("split = 'train'"), rows.where("split = 'test'"), rounds)
-        comparison.write.mode("overwrite").json(f"{run_root}/model_comparison")
-        models["baseline"][0].write().overwrite().save(f"{run_root}/models/baseline")
-        models["challenger"].write().overwrite().save(f"{run_root}/models/challenger")
+        comparison.write.json(f"{out}/model_comparison")
+        models["baseline"][0].write().save(f"{out}/models/baseline")
+        models["challenger"].write().save(f"{out}/models/challenger")
         chosen = comparison.where("selected").first()
         artifact = {"selected": chosen.model, "threshold": chosen.best_threshold,
                     "reason": "higher test AUC (ties: lower Brier score)",
                     "scale": models["baseline"][1], "metrics": [r.asDict() for r in comparison.collect()]}
-        PB._write_text(spark, f"{run_root}/models/artifact.json", json.dumps(artifact, default=str))
+        PB._write_text(spark, f"{out}/models/artifact.json", json.dumps(artifact, default=str), overwrite=False)
         return "success", 2
     if step == "score":
         from pyspark.ml import PipelineModel
-        artifact = json.loads(PB._read_text(spark, f"{run_root}/models/artifact.json") or "{}")
-        models = {"baseline": (PipelineModel.load(f"{run_root}/models/baseline"),
+        trained = _done(spark, run_root, "train")[1]
+        artifact = json.loads(PB._read_text(spark, f"{trained}/models/artifact.json") or "{}")
+        models = {"baseline": (PipelineModel.load(f"{trained}/models/baseline"),
                                {k: tuple(v) for k, v in artifact["scale"].items()}),
-                  "challenger": PipelineModel.load(f"{run_root}/models/challenger"),
+                  "challenger": PipelineModel.load(f"{trained}/models/challenger"),
                   "_means": {k: tuple(v) for k, v in artifact["scale"].items()}}
         queue_rows = MD.score_batch(mart, artifact["selected"], models, artifact["threshold"])
-        queue_rows.write.mode("overwrite").parquet(f"{run_root}/risk_queue_export")
-        export = spark.read.parquet(f"{run_root}/risk_queue_export")
+        queue_rows.write.parquet(f"{out}/risk_queue_export")
+        export = spark.read.parquet(f"{out}/risk_queue_export")
         # the export holds at most top-n rows: numbering them in one window is bounded
         scored_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = export.select(F.lit(1).cast("bigint").alias("batch_id"),
@@ -129,20 +136,20 @@ def _run_step(spark, base, run_root, step, rounds, as_of, results, run_id):
                             "pruned_count": c.pruned, "retained_count": c.retained, "rows": c.rows},
                            {}, {"queue_size": c.rows, "rows": c.rows}, "daily scoring sync", f"{run_id}-sync",
                            dt.datetime.now(dt.timezone.utc).isoformat())
-        J._append_audit(spark, run_root, base, spark.createDataFrame([row], J._AUDIT_INPUT))
+        J._append_audit(spark, out, base, spark.createDataFrame([row], J._AUDIT_INPUT))
         return "success", export.count()
     if step == "graph":
         triples = G.graph_materialize(mart, t.carriers, t.warehouses, t.customers, t.products, t.delay_events,
                                       t.service_queue)
-        triples.write.mode("overwrite").parquet(f"{run_root}/graph/triples")
-        triples = spark.read.parquet(f"{run_root}/graph/triples")
+        triples.write.parquet(f"{out}/triples")
+        triples = spark.read.parquet(f"{out}/triples")
         for qid, fn in G.QUESTIONS:
-            fn(triples).write.mode("overwrite").json(f"{run_root}/graph/{qid}")
+            fn(triples).write.json(f"{out}/{qid}")
         return "success", G.competency_suite(triples).count()
     if step == "report":
         payload = q.monitoring_payload(spark, base, as_of)
-        H.payload_json(payload).write.mode("overwrite").text(f"{run_root}/report/monitoring")
-        H.metric_series(payload, as_of).write.mode("overwrite").json(f"{run_root}/report/series")
+        H.payload_json(payload).write.text(f"{out}/monitoring")
+        H.metric_series(payload, as_of).write.json(f"{out}/series")
         return "success", 1
     if step == "status":
         status = "failed" if any(r[2] == "failed" for r in results) else "success"

@@ -73,7 +73,7 @@ def sync_export(spark: SparkSession, base: str, root: str, batch_id: int | None
     if export is None or export.batch_id is None:
         raise QS.ExportError("queue export has no valid shipment_id")
     synced = QS.queue_sync(t.service_queue, norm, export.batch_id)
-    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": synced}, version=f"batch-{export.batch_id}")
+    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": synced})
     c = QS.queue_sync_counts(t.service_queue, t.raw("queue_batches"), export.batch_id).first()
     now = dt.datetime.now(dt.timezone.utc).isoformat()
     row = _audit_row(1, store_id, "pipeline", "system", "queue_sync", "queue", "bulk",
@@ -94,7 +94,7 @@ def replay_actions(spark: SparkSession, base: str, root: str, store_id: str = "s
     q = t.service_queue.drop("status", "owner", "note", "eta_action_at", "updated_at").join(
         state.drop("applied", "rejected"), "shipment_id")
     PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": q})
-    outcome.where(F.col("outcome") != "updated").write.mode("overwrite").parquet(f"{root}/rejected")
+    outcome.where(F.col("outcome") != "updated").write.mode("append").parquet(f"{root}/rejected")
     applied = (outcome.where(F.col("outcome") == "updated")
                .join(t.queue_actions.select("action_id", "actor", "actor_role", "owner", "note", "requested_at"),
                      "action_id"))

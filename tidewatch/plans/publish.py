@@ -1,14 +1,17 @@
 """Atomic publication of table sets, incremental mart merge, and run locks.
 
-A published set lives in ``<root>/versions/<version>/<table>``; readers
-follow ``<root>/CURRENT`` (one line: the version), which is replaced in one
-rename after every table of the version was written.  A failed publish
-removes the version folder it created; readers never see a partial set.
+A published set lives in ``<root>/versions/<version>/<table>``.  After every
+table of a version is written, one commit file ``<root>/commits/<time>``
+naming the version appears in a single rename; readers take the newest
+commit.  Nothing is overwritten or deleted to publish, so readers see the
+previous complete set or the new one, never a mix.  A failed publish removes
+the version folder it created.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+def _write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, overwrite)
     out.write(bytearray(text.encode("utf-8")))
@@ -41,7 +44,11 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    return _read_text(spark, f"{root}/CURRENT")
+    fs, p = _fs(spark, f"{root}/commits")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+    return _read_text(spark, f"{root}/commits/{names[-1]}") if names else None
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -70,14 +77,12 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             if parts:
                 w = w.partitionBy(*parts)
             w.parquet(f"{vdir}/{name}")
-        tmp = f"{root}/CURRENT.{version}.tmp"
-        _write_text(spark, tmp, version)
+        tmp = f"{root}/commits/.{version}.tmp"
+        _write_text(spark, tmp, version, overwrite=False)
         _, tpath = _fs(spark, tmp)
-        _, cpath = _fs(spark, f"{root}/CURRENT")
-        if fs.exists(cpath):
-            fs.delete(cpath, False)
+        _, cpath = _fs(spark, f"{root}/commits/{time.time_ns():020d}")
         if not fs.rename(tpath, cpath):
-            raise OSError("could not switch CURRENT")
+            raise OSError("could not commit the version")
     except Exception:
         # this run created the version folder: remove the partial output
         fs.delete(vpath, True)
@@ -136,6 +141,19 @@ class RunLock:
 INCREMENTAL_COLUMNS = ["shipment_id", "ship_date", "delay_event_count", "delivered_late", "delay_hours"]
 
 
+def record_mark(spark: SparkSession, folder: str, value: str) -> None:
+    """Append a progress mark (a new file; earlier marks stay)."""
+    _write_text(spark, f"{folder}/{time.time_ns():020d}", value, overwrite=False)
+
+
+def last_mark(spark: SparkSession, folder: str) -> str | None:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+    return _read_text(spark, f"{folder}/{names[-1]}") if names else None
+
+
 def merge_mart(prev: DataFrame, fresh: DataFrame, key: str = "shipment_id") -> DataFrame:
     """Upsert: rows of ``fresh`` replace rows of ``prev`` with the same key."""
     return prev.join(fresh.select(key), key, "left_anti").unionByName(fresh)

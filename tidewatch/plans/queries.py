@@ -593,10 +593,10 @@ def incremental_mart_merge(spark: SparkSession, base: str, cutoff: str = "2026-0
                               t.raw("delay_events"))
 
     state = f"{root}/state"
-    mark = PB._read_text(spark, f"{state}/MERGED_UNTIL")
+    mark = PB.last_mark(spark, f"{state}/merged_until")
     if mark is None:
         PB.publish_tables(spark, state, {"mart": build(ships.where(F.col("ingested_at") <= ts))})
-        PB._write_text(spark, f"{state}/MERGED_UNTIL", cutoff)
+        PB.record_mark(spark, f"{state}/merged_until", cutoff)
         mark = cutoff
     arrived = ships.where(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
     newest = arrived.agg(F.max("ingested_at")).first()[0]
@@ -604,7 +604,7 @@ def incremental_mart_merge(spark: SparkSession, base: str, cutoff: str = "2026-0
         fresh = build(arrived)
         merged = PB.merge_mart(PB.read_published(spark, state, "mart"), fresh)
         PB.publish_tables(spark, state, {"mart": merged})
-        PB._write_text(spark, f"{state}/MERGED_UNTIL", newest.isoformat())
+        PB.record_mark(spark, f"{state}/merged_until", newest.isoformat())
     return PB.read_published(spark, state, "mart").select(*PB.INCREMENTAL_COLUMNS)
 
 
