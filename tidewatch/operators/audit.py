@@ -50,10 +50,36 @@ def _hash_step(state, row):
     return h, {"id": row["id"], "store_id": row["store_id"], "expected_prev_hash": state, "expected_hash": h}
 
 
-def audit_hash(log: DataFrame) -> DataFrame:
-    """Expected prev/event hash of every chained row, per store in id order."""
-    chained = log.where(~legacy(F.col("prev_hash"), F.col("event_hash"))).select(*_ROW_COLS)
-    return fold_sorted(chained, ["store_id"], ["id"], _hash_step, lambda k: GENESIS, _HASH_SCHEMA)
+def _seeded_step(state, row):
+    if row["_seed"] is not None:
+        return row["_seed"], None
+    return _hash_step(state, row)
+
+
+def audit_hash(log: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Expected prev/event hash of every chained row, per store in id order.
+
+    Up to a store's first violation the recomputed chain equals the stored
+    one (each of those rows was verified row-locally, in parallel), so only
+    the rows from the first violation on are recomputed sequentially, seeded
+    with the last good hash.  A healthy chain needs no sequential pass.
+    """
+    checked = checked_rows(log, block).cache()
+    fail = first_failures(checked)
+    tagged = checked.join(F.broadcast(fail), "store_id", "left")
+    good = F.col("_f").isNull() | (F.col("id") < F.col("_f.id"))
+    prefix = tagged.where(good).select("id", "store_id", F.col("_prev").alias("expected_prev_hash"),
+                                       F.col("event_hash").alias("expected_hash"))
+    seeds = (tagged.where(good & F.col("_f").isNotNull()).groupBy("store_id")
+             .agg(F.max_by("event_hash", "id").alias("_seed"), F.max("id").alias("id")))
+    failed_stores = fail.select("store_id", F.col("_f.id").alias("_fid"))
+    seeds = (failed_stores.join(seeds, "store_id", "left")
+             .select("store_id", F.coalesce("id", F.col("_fid") - 1).alias("id"),
+                     F.coalesce("_seed", F.lit(GENESIS)).alias("_seed")))
+    rest = tagged.where(~good).select(*_ROW_COLS, F.lit(None).cast("string").alias("_seed"))
+    feed = rest.unionByName(seeds, allowMissingColumns=True)
+    redone = fold_sorted(feed, ["store_id"], ["id"], _seeded_step, lambda k: GENESIS, _HASH_SCHEMA)
+    return prefix.unionByName(redone)
 
 
 # ---------------------------------------------------------------- verification
@@ -62,25 +88,36 @@ REASONS = ["invalid_payload_json", "first_prev_hash_mismatch", "unexpected_genes
            "event_hash_mismatch"]
 
 
-def audit_verify(log: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Per store: valid, rows checked before the first violation, legacy rows skipped,
-    the first failing id with its reason, and the last good hash."""
-    flagged = log.withColumn("_legacy", legacy(F.col("prev_hash"), F.col("event_hash")))
-    skipped = flagged.groupBy("store_id").agg(F.count_if("_legacy").alias("skipped_legacy"))
-    rows = flagged.where(~F.col("_legacy")).drop("_legacy")
+def checked_rows(log: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Every chained (non-legacy) row with its normalised prev hash (``_prev``)
+    and the first test it fails (``_fail``, NULL when it passes), judged
+    row-locally against its stored predecessor."""
+    rows = log.where(~legacy(F.col("prev_hash"), F.col("event_hash")))
     rows = previous_in_order(rows, "store_id", "id", ["event_hash", "id"], block)
     prev = F.when((F.col("prev_hash").isNull()) | (F.col("prev_hash") == ""), F.lit(GENESIS)).otherwise(F.col("prev_hash"))
-    canon = canonical_json()
     first = F.col("prev_id").isNull()
     reason = (F.when(F.col("_canon").isNull(), F.lit(REASONS[0]))
               .when(first & (F.col("_prev") != GENESIS), F.lit(REASONS[1]))
               .when(~first & (F.col("_prev") == GENESIS), F.lit(REASONS[2]))
               .when(~first & (F.col("_prev") != F.col("prev_event_hash")), F.lit(REASONS[3]))
               .when(chain_hash(F.col("_prev"), F.col("_canon")) != F.col("event_hash"), F.lit(REASONS[4])))
-    checked = (rows.withColumn("_prev", prev).withColumn("_canon", canon)
-               .select("store_id", "id", "event_hash", reason.alias("reason")))
-    fail = (checked.where(F.col("reason").isNotNull()).groupBy("store_id")
-            .agg(F.min_by(F.struct("id", "reason"), F.col("id")).alias("_f")))
+    return (rows.withColumn("_prev", prev).withColumn("_canon", canonical_json())
+            .withColumn("_fail", reason).drop("_canon"))
+
+
+def first_failures(checked: DataFrame) -> DataFrame:
+    """(store_id, _f = struct(id, reason)) of each store's first failing row."""
+    return (checked.where(F.col("_fail").isNotNull()).groupBy("store_id")
+            .agg(F.min_by(F.struct("id", F.col("_fail").alias("reason")), F.col("id")).alias("_f")))
+
+
+def audit_verify(log: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Per store: valid, rows checked before the first violation, legacy rows skipped,
+    the first failing id with its reason, and the last good hash."""
+    flagged = log.withColumn("_legacy", legacy(F.col("prev_hash"), F.col("event_hash")))
+    skipped = flagged.groupBy("store_id").agg(F.count_if("_legacy").alias("skipped_legacy"))
+    checked = checked_rows(log, block).select("store_id", "id", "event_hash", "_fail")
+    fail = first_failures(checked)
     summary = (checked.join(fail, "store_id", "left")
                .groupBy("store_id")
                .agg(F.first("_f", ignorenulls=True).alias("_f"),
