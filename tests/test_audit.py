@@ -4,6 +4,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidewatch.operators import audit as A
 from tidewatch.operators import audit_sql as S
@@ -126,7 +127,9 @@ def test_lockout_sequence(spark):
                    5: ("failure", 1, 1)}
 
 
-def test_lockout_matches_python_replay(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_lockout_matches_python_replay(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     log = _log(sf001)
     log = log[log.action.isin(["login_success", "login_failure"])].copy()
     log["t"] = pd.to_datetime(log.created_at, utc=True, format="ISO8601", errors="coerce")
@@ -149,3 +152,14 @@ def test_lockout_matches_python_replay(spark, sf001):
                 want[r.id] = ("success", 0, 5)
     got = {r.id: (r.outcome, r.failures, r.attempts_remaining) for r in P.login_lockout(spark, sf001).collect()}
     assert got == want
+
+
+def test_lockout_segments_split_users(spark, sf001):
+    attempts = A.login_attempts(P._log(spark, sf001))
+    seg = A.lockout_segments(attempts, 1.0, block=1 << 30)
+    per_user = seg.groupBy("actor").agg(F.countDistinct("_seg").alias("n")).collect()
+    assert all(r.n > 1 for r in per_user)
+    small = A.lockout_segments(attempts, 1.0, block=3_600_000_000)
+    a = sorted((r.id, r._seg) for r in seg.collect())
+    b = sorted((r.id, r._seg) for r in small.collect())
+    assert a == b

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.audit_json import canonical_json, canonical_text, chain_hash
 from ..functions.common import as_of_ts, parse_ts
 from .ranking import top_n
-from .sequences import fold_sorted, previous_in_order
+from .sequences import fold_sorted, previous_in_order, running_count_in_order
 
 GENESIS = "GENESIS"
 
@@ -217,8 +217,29 @@ def lockout_step(max_failures: int, lock_minutes: float):
     return step
 
 
+def lockout_segments(attempts: DataFrame, lock_minutes: float, block: int = 1 << 16) -> DataFrame:
+    """Split each user's attempts into independent segments (column ``_seg``).
+
+    A success at least ``lock_minutes`` after the user's previous attempt
+    cannot be blocked (any lock ended by then), so it resets the state to
+    the initial one: the replay can restart there.  Segments are cut at such
+    successes, so a busy user's attempts spread over many tasks.
+    """
+    timed = attempts.where(F.col("attempt_at").isNotNull()).withColumn("_us", F.unix_micros("attempt_at"))
+    timed = previous_in_order(timed, "actor", "_us", ["_us"], block, tiebreak="id")
+    reset = ((F.col("action") == "login_success") & F.col("prev__us").isNotNull()
+             & (F.col("_us") - F.col("prev__us") >= F.lit(int(lock_minutes * 60_000_000))))
+    timed = running_count_in_order(timed.withColumn("_reset", reset), "actor", "_us", "_reset", "_seg", block,
+                                   tiebreak="id")
+    # attempts without a time sort first in the replay: they belong to the first segment
+    untimed = attempts.where(F.col("attempt_at").isNull()).withColumn("_seg", F.lit(0).cast("long"))
+    return timed.select(*attempts.columns, "_seg").unionByName(untimed)
+
+
 def login_lockout(log: DataFrame, max_failures: int = 5, lock_minutes: float = 1.0) -> DataFrame:
-    """Outcome of every login attempt, replayed per user in (time, id) order."""
+    """Outcome of every login attempt, replayed per user in (time, id) order,
+    segment by segment (see ``lockout_segments``)."""
     step = lockout_step(max_failures, lock_minutes)
-    return fold_sorted(login_attempts(log), ["actor"], ["attempt_at", "id"], step, lambda k: (0, None),
+    segmented = lockout_segments(login_attempts(log), lock_minutes)
+    return fold_sorted(segmented, ["actor", "_seg"], ["attempt_at", "id"], step, lambda k: (0, None),
                        LOCKOUT_SCHEMA)

@@ -72,9 +72,10 @@ def _fields(schema: str) -> list[str]:
 
 
 def previous_in_order(df: DataFrame, key: str, order: str, cols: list[str], block: int = 1 << 16,
-                      prefix: str = "prev_") -> DataFrame:
+                      prefix: str = "prev_", tiebreak: str | None = None) -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` in the previous row of the same key by ``order`` (a
-    non-negative integer such as a write sequence); NULL for a key's first row.
+    non-negative integer such as a write sequence or epoch microseconds), then ``tiebreak``;
+    NULL for a key's first row.
 
     Rows are grouped into blocks of ``block`` consecutive order values: the
     lag inside a block is a window over one (key, block) group, and a block's
@@ -83,11 +84,12 @@ def previous_in_order(df: DataFrame, key: str, order: str, cols: list[str], bloc
     """
     blk = F.floor(F.col(order) / F.lit(block)).cast("long")
     d = df.withColumn("_blk", blk)
-    w = Window.partitionBy(key, "_blk").orderBy(order)
+    sort = [order] + ([tiebreak] if tiebreak else [])
+    w = Window.partitionBy(key, "_blk").orderBy(*sort)
     for c in cols:
         d = d.withColumn(f"_in_{c}", F.lag(c).over(w))
     d = d.withColumn("_first_in_blk", F.row_number().over(w) == 1)
-    lasts = d.groupBy(key, "_blk").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
+    lasts = d.groupBy(key, "_blk").agg(F.max_by(F.struct(*cols), F.struct(*sort)).alias("_last"))
     wb = Window.partitionBy(key).orderBy("_blk")
     lasts = lasts.select(key, "_blk", F.lag("_last").over(wb).alias("_prev_last"))
     d = d.join(lasts, [key, "_blk"])
@@ -95,3 +97,19 @@ def previous_in_order(df: DataFrame, key: str, order: str, cols: list[str], bloc
         d = d.withColumn(prefix + c, F.when(F.col("_first_in_blk"), F.col("_prev_last")[c])
                          .otherwise(F.col(f"_in_{c}")))
     return d.drop("_blk", "_first_in_blk", "_prev_last", *[f"_in_{c}" for c in cols])
+
+
+def running_count_in_order(df: DataFrame, key: str, order: str, flag: str, name: str, block: int = 1 << 16,
+                           tiebreak: str | None = None) -> DataFrame:
+    """Add ``name`` = number of rows with ``flag`` true up to and including this row,
+    within its key in (order, tiebreak) order; hot keys are split into order blocks
+    as in ``previous_in_order``."""
+    blk = F.floor(F.col(order) / F.lit(block)).cast("long")
+    d = df.withColumn("_blk", blk)
+    sort = [order] + ([tiebreak] if tiebreak else [])
+    inside = Window.partitionBy(key, "_blk").orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.sum(F.col(flag).cast("long")).over(inside))
+    totals = d.groupBy(key, "_blk").agg(F.sum(F.col(flag).cast("long")).alias("_t"))
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(key, "_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    return d.join(totals, [key, "_blk"]).withColumn(name, F.col("_off") + F.col("_in")).drop("_blk", "_in", "_off")
