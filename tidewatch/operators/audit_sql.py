@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the audit-log listings."""
 
 ACTIVITY_WINDOW_SQL = """
-SELECT id, store_id, actor, action, entity_id, TRY_CAST(created_at AS TIMESTAMPTZ) AS created_at
+SELECT id, store_id, actor, action, entity_id, timezone('UTC', TRY_CAST(created_at AS TIMESTAMPTZ)) AS created_at
 FROM (SELECT DISTINCT * FROM activity_log)
 WHERE TRY_CAST(created_at AS TIMESTAMPTZ) BETWEEN TIMESTAMPTZ '2026-06-29 00:00:00+00'
   AND TIMESTAMPTZ '2026-07-01 00:00:00+00'
@@ -16,7 +16,7 @@ RUN_HISTORY_SQL = """
 WITH r AS (SELECT id, json_extract_string(payload_json, '$.run_id') AS run_id,
                   json_extract_string(payload_json, '$.status') AS status,
                   TRY_CAST(json_extract_string(payload_json, '$.step_count') AS INTEGER) AS step_count,
-                  TRY_CAST(created_at AS TIMESTAMPTZ) AS finished_at
+                  timezone('UTC', TRY_CAST(created_at AS TIMESTAMPTZ)) AS finished_at
            FROM (SELECT DISTINCT * FROM activity_log) WHERE action = 'pipeline_run')
 SELECT run_id, status, step_count, finished_at FROM r WHERE run_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY id DESC) = 1

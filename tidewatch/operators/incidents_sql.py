@@ -30,14 +30,14 @@ FROM incidents
 
 INCIDENT_LIST_SQL = """
 SELECT row_number() OVER (ORDER BY updated_at DESC NULLS LAST, incident_id) AS rank, incident_id, severity, status,
-  owner, source_rule, updated_at FROM incidents
+  owner, source_rule, timezone('UTC', updated_at) AS updated_at FROM incidents
 """
 
 INCIDENT_TIMELINE_SQL = """
 WITH w AS (SELECT incident_id, coalesce(closed_at, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS e, opened_at FROM incidents),
 w2 AS (SELECT incident_id, e, coalesce(opened_at, e - INTERVAL 24 HOURS) AS s FROM w),
 a AS (SELECT DISTINCT id, action, actor, TRY_CAST(created_at AS TIMESTAMPTZ) AS t FROM activity_log)
-SELECT w2.incident_id, a.id, a.action, a.actor, a.t AS created_at,
+SELECT w2.incident_id, a.id, a.action, a.actor, timezone('UTC', a.t) AS created_at,
   CAST(floor((epoch_us(w2.e) - epoch_us(w2.s)) / 60000000.0) AS BIGINT) AS duration_minutes
 FROM w2 JOIN a ON a.t BETWEEN w2.s AND w2.e
 """

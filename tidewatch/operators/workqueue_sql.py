@@ -188,7 +188,7 @@ _NUM = ("CASE WHEN TRY_CAST(trim({c}) AS DOUBLE) IS NULL OR isnan(TRY_CAST(trim(
         "OR isinf(TRY_CAST(trim({c}) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim({c}) AS DOUBLE) END")
 
 QUEUE_NORMALIZE_SQL = f"""
-SELECT batch_id, row_no, scored_at, trim(shipment_id) AS shipment_id, TRY_CAST(trim(ship_date) AS DATE) AS ship_date,
+SELECT batch_id, row_no, timezone('UTC', scored_at) AS scored_at, trim(shipment_id) AS shipment_id, TRY_CAST(trim(ship_date) AS DATE) AS ship_date,
   coalesce(trim(order_id), '') AS order_id, coalesce({_NUM.format(c='risk_score')}, 0.0) AS risk_score,
   CASE WHEN risk_band IS NULL OR trim(risk_band) = '' THEN 'Low'
        ELSE upper(substr(trim(risk_band), 1, 1)) || lower(substr(trim(risk_band), 2)) END AS risk_band,
@@ -206,7 +206,7 @@ e AS (SELECT * REPLACE ((SELECT scored_at FROM pick) AS scored_at) FROM n WHERE
       QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY row_no DESC) = 1)
 """
 
-_ISO = ("strftime(({t}) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond({t}) % 1000000 = 0 "
+_ISO = ("strftime({t}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond({t}) % 1000000 = 0 "
         "THEN '' ELSE '.' || lpad(CAST(microsecond({t}) % 1000000 AS VARCHAR), 6, '0') END || '+00:00'")
 
 QUEUE_SYNC_SQL = f"""
