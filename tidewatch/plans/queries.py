@@ -501,11 +501,19 @@ def freshness(spark: SparkSession, base: str, as_of: str | None = None) -> DataF
     }, as_of)
 
 
-def health_checks(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+def _health(spark: SparkSession, base: str, as_of: str | None = None):
+    """(check table, gate report, test AUC), each kept once so composite reports reuse them."""
     t = Tables(spark, base)
-    return H.health_checks(t.raw("shipments").select(F.col("ingested_at").alias("ts")),
-                           quality_gate_report(spark, base), clf_auc(spark, base), t.raw("service_queue"),
-                           queue_parity(spark, base), audit_verify(spark, base), as_of)
+    gate = quality_gate_report(spark, base).persist()
+    auc = clf_auc(spark, base).persist()
+    checks = H.health_checks(t.raw("shipments").select(F.col("ingested_at").alias("ts")), gate, auc,
+                             t.raw("service_queue"), queue_parity(spark, base), audit_verify(spark, base),
+                             as_of).persist()
+    return checks, gate, auc
+
+
+def health_checks(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    return _health(spark, base, as_of)[0]
 
 
 def runtime_score(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
@@ -517,10 +525,9 @@ def decision_board(spark: SparkSession, base: str, as_of: str | None = None) ->
 
 
 def monitoring_payload(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
-    checks = health_checks(spark, base, as_of).persist()
-    return H.monitoring_payload(kpi_snapshot(spark, base), clf_auc(spark, base), queue_summary(spark, base),
-                                risk_queue_metrics(spark, base), quality_gate_report(spark, base),
-                                H.runtime_score(checks))
+    checks, gate, auc = _health(spark, base, as_of)
+    return H.monitoring_payload(kpi_snapshot(spark, base), auc, queue_summary(spark, base),
+                                risk_queue_metrics(spark, base), gate, H.runtime_score(checks))
 
 
 def metric_series(spark: SparkSession, base: str, as_of: str | None = None, prefix: str = "ops.",
