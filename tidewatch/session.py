@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,12 +66,5 @@ def _ensure_sc_checkpoint(spark: SparkSession, path: str) -> None:
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:
-    """A folder under the work dir that no earlier run used."""
-    base = work_dir(spark)
-    fs_path = f"{base}/{name}"
-    if fs_path.startswith("/") or fs_path.startswith("file:"):
-        local = fs_path.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix="r-", dir=local)
-    import uuid
-    return f"{fs_path}/r-{uuid.uuid4().hex}"
+    """Path of a folder under the work dir that no earlier run used; Spark's writers create it."""
+    return f"{work_dir(spark)}/{name}/r-{uuid.uuid4().hex}"
