@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import stored
+from .storage import briefly_stored, stored
 from .text import map_batches, mix, raw_text, shingle_hashes, word_hashes
 
 #: Parts beyond k + 1: only sets with more empty parts than this need signatures of empty parts.
@@ -144,11 +144,21 @@ def _similar(a: Column, b: Column, both: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are as similar as ``percent``, by exact intersection."""
+    """The pairs (a, b) whose sets are as similar as ``percent``.
+
+    Sizes and sketches tell most others apart before any set is moved; the rest is settled by exact intersection.
+    """
+    left = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("ka"))
+    right = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("kb"))
+    apart = sum((F.bit_count(F.col("ka")[i].bitwiseXOR(F.col("kb")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    total = F.col("na") + F.col("nb")
+    maybe = (pairs.distinct().join(left, "a").join(right, "b")
+             .where((apart * (100 + percent) <= total * (100 - percent))
+                    & _similar(F.col("na"), F.col("nb"), F.least("na", "nb"), percent)).select("a", "b"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (maybe.join(left, "a").join(right, "b")
             .where(_similar(F.size("sa"), F.size("sb"), both, percent)).select("a", "b"))
 
 
@@ -168,47 +178,40 @@ def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, st
     different components, so no link between components is missed.
     """
     given = docs.select(F.col("doc_id").cast("long"), raw_text())
-    features = stored(given.mapInArrow(
-        _features(ngram, percent), "doc_id long, n_shingles long, node long, signatures array<long>"), "ngram-sets")
-    rows = features.select("node", F.explode("signatures").alias("signature"))
+    sizes = "doc_id long, n_shingles long, node long"
     same = Window.partitionBy("signature")
-    buckets = stored(rows.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-                     .where("low < high").select("signature", "node"), "ngram-buckets")
+    with briefly_stored(given.mapInArrow(_features(ngram, percent), sizes + ", signatures array<long>"),
+                        "ngram-signatures") as signed:
+        features = stored(signed.drop("signatures"), "ngram-sizes")
+        buckets = stored(signed.select("node", F.explode("signatures").alias("signature"))
+                         .withColumn("a", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+                         .where("a < last").select("signature", "node", "a"), "ngram-buckets")
     sets = stored(_sets(given.withColumnRenamed("doc_id", "node")
                         .join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), ngram),
                   "ngram-members")
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    components = sets.select("node", F.col("node").alias("component"))
+    pairs = buckets.where("node <> a").select("a", F.col("node").alias("b"))
+    links, components = None, sets.select("node", F.col("node").alias("component"))
     for turn in range(star_rounds + 1):
-        known = buckets.join(sets.drop("shingles").join(components, "node"), "node")
-        if turn < star_rounds:
-            order = F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("node", F.lit(turn)), "node",
-                             "component", "n_shingles", "sketch")
-            hubs = known.groupBy("signature").agg(F.min(order).alias("hub"), F.min("component").alias("low"),
-                                                  F.max("component").alias("high")).where("low < high")
-            pairs = known.join(hubs.select("signature", "hub"), "signature").where("component <> hub.component")
-            other = F.col("hub")
-        else:
-            mixed = (known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high").select("signature"))
-            left = known.join(mixed, "signature", "left_semi")
-            right = left.select("signature", F.struct("node", "component", "n_shingles", "sketch").alias("other"))
-            pairs = left.join(right, "signature").where("component < other.component")
-            other = F.col("other")
-        apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(other["sketch"][i])) for i in range(SKETCH_WORDS)),
-                    F.lit(0))
-        total = F.col("n_shingles") + other["n_shingles"]
-        pairs = (pairs.where(apart * (100 + percent) <= total * (100 - percent))
-                 .where(_similar(F.col("n_shingles"), other["n_shingles"],
-                                 F.least("n_shingles", other["n_shingles"]), percent))
-                 .select(F.least("node", other["node"]).alias("a"), F.greatest("node", other["node"]).alias("b"))
-                 .distinct())
+        if turn:
+            # only buckets whose nodes lie in several components are still open
+            hub = F.min(F.struct(F.xxhash64("component", F.lit(turn)), "node", "component")).over(same)
+            buckets = stored(buckets.select("signature", "node").join(components, "node")
+                             .withColumn("hub", hub).withColumn("low", F.min("component").over(same))
+                             .withColumn("high", F.max("component").over(same)).where("low < high")
+                             .select("signature", "node", "component", F.col("hub.node").alias("a"),
+                                     F.col("hub.component").alias("other")), "ngram-buckets")
+            if turn < star_rounds:
+                pairs = buckets.where("component <> other").select("a", F.col("node").alias("b"))
+            else:
+                left = buckets.select("signature", F.col("node").alias("a"), F.col("component").alias("ca"))
+                right = buckets.select("signature", F.col("node").alias("b"), F.col("component").alias("cb"))
+                pairs = left.join(right, "signature").where("ca < cb").select("a", "b")
         found = stored(_verified(pairs, sets, percent), "ngram-links")
         if not found.isEmpty():
-            links = links.union(found)
+            links = found if links is None else links.union(found)
             joined = connected_components(links).withColumnRenamed("component", "joined")
-            components = (sets.select("node").join(joined, "node", "left")
-                          .select("node", F.coalesce("joined", "node").alias("component")))
+            components = stored(sets.select("node").join(joined, "node", "left")
+                                .select("node", F.coalesce("joined", "node").alias("component")), "ngram-components")
     grouped = features.select("doc_id", "n_shingles", "node").join(
         components.where("component <> node"), "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
