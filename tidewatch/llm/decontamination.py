@@ -24,7 +24,7 @@ from .text import raw_text, shingle_hashes, word_hashes
 RADIUS = 3
 SHINGLE = 5
 #: Windows of up to this ratio of lengths share one length.
-LADDER = 1.35
+LADDER = 1.5
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_A_PASS = 20_000
 #: Words of several documents that are fingerprinted together.

@@ -88,6 +88,8 @@ RULES = [
 ]
 #: Most unknown sentences between two of a rule.
 GAP = 3
+#: Most bytes of a known sentence as it may be laid out in a text.
+LONGEST = 1000
 _END = re.compile(rb"[.!?;:]+(?=\s|$)|\n[ \t]*\n")
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
@@ -114,29 +116,33 @@ def known_sentences() -> dict[bytes, str]:
     return found
 
 
-def sentences(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, normalised) of each sentence, and of each line of a sentence that spans several."""
+def sentences(raw: bytes) -> Iterator[tuple[int, int, int, bytes]]:
+    """(number, start, end, normalised) of each sentence.
+
+    A heading or notice may lack a closing mark, so of a sentence over several
+    lines, each line counts too, and the rest of the sentence from each line on
+    where that is no longer than a licence's sentence may be.
+    """
     start = 0
-    for end in [*(m.start() for m in _END.finditer(raw)), len(raw)]:
+    for number, end in enumerate([*(m.start() for m in _END.finditer(raw)), len(raw)]):
         part = raw[start:end]
         if part.strip():
-            yield start, end, normalised(part)
+            yield number, start, end, normalised(part)
             if b"\n" in part.strip():
                 at = start
                 for line in part.split(b"\n"):
                     if line.strip():
-                        yield at, at + len(line), normalised(line)
+                        yield number, at, at + len(line), normalised(line)
+                        if start < at and end - at <= LONGEST and at + len(line) < end:
+                            yield number, at, end, normalised(raw[at:end])
                     at += len(line) + 1
         start = end + 1
 
 
 def licences(raw: bytes, known: dict[bytes, str]) -> list[tuple[str, int, int, int]]:
     """(licence, start byte, end byte, sentences) of each rule that the text meets, in order."""
-    named, order = [], 0
-    for start, end, sentence in sentences(raw):
-        order += 1
-        if name := known.get(sentence):
-            named.append((order, name, start, end))
+    named = [(number, name, start, end) for number, start, end, sentence in sentences(raw)
+             if (name := known.get(sentence))]
     found, at = [], 0
     while at < len(named):
         order, name, start, end = named[at]

@@ -15,7 +15,7 @@ from .storage import stored
 
 WEIGHTS = (3, 1, 2)
 #: Mean number of documents of a source that one task sorts.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def word_count(column: str = "text") -> Column:

@@ -172,8 +172,9 @@ def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, st
     Repeated rows of a doc_id count as one document.
 
     Equal sets within a task share one node, so copies cost one row per task.
-    A bucket of nodes with one signature is first compared with a single
-    member, twice with different ones, which joins large groups at linear cost.
+    A bucket of nodes with one signature is first compared with its smallest
+    node, then with members of its largest component, which joins large groups
+    at linear cost.
     The last round compares all remaining pairs of a bucket that lie in
     different components, so no link between components is missed.
     """
@@ -193,9 +194,11 @@ def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, st
     links, components = None, sets.select("node", F.col("node").alias("component"))
     for turn in range(star_rounds + 1):
         if turn:
-            # only buckets whose nodes lie in several components are still open
-            hub = F.min(F.struct(F.xxhash64("component", F.lit(turn)), "node", "component")).over(same)
-            buckets = stored(buckets.select("signature", "node").join(components, "node")
+            # only buckets whose nodes lie in several components are still open; those outside a bucket's largest
+            # component meet one of its members, another one in each bucket that they share
+            hub = F.max(F.struct("members", F.xxhash64("node", "signature", F.lit(turn)), "node", "component")).over(same)
+            sized = components.join(components.groupBy("component").agg(F.count("node").alias("members")), "component")
+            buckets = stored(buckets.select("signature", "node").join(sized, "node")
                              .withColumn("hub", hub).withColumn("low", F.min("component").over(same))
                              .withColumn("high", F.max("component").over(same)).where("low < high")
                              .select("signature", "node", "component", F.col("hub.node").alias("a"),

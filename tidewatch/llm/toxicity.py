@@ -14,8 +14,8 @@ from .samples import labelled_texts
 from .text import STEP, is_held_out, map_batches, mix, raw_text, word_hashes
 
 #: Labelled documents that the weights are learned from.
-SAMPLE_ROWS = 16_000
-BITS = 24
+SAMPLE_ROWS = 12_000
+BITS = 22
 #: A bucket gets a weight only if so many documents of the sample have it.
 LEAST_DOCUMENTS = 3
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\"'()[]*#$%&|<>/\\-_=+~^{}@`",
@@ -84,11 +84,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = 3, bits: int =
     the root of the ratio of their frequencies."""
     if not rows:
         raise ValueError("no labelled document to learn toxicity from")
-    names, counts = np.unique(np.concatenate(rows), return_counts=True)
-    names = names[counts >= min(LEAST_DOCUMENTS, len(rows))]
-    places = np.full(1 << bits, -1, np.int32)
-    places[names] = np.arange(len(names))
-    rows = [at[at >= 0] for at in (places[r] for r in rows)]
+    counts = np.zeros(1 << bits, np.int32)
+    for at in rows:
+        counts[at] += 1
+    names = np.flatnonzero(counts >= min(LEAST_DOCUMENTS, len(rows)))
+    counts[:] = -1
+    counts[names] = np.arange(len(names))
+    rows = [at[at >= 0] for at in (counts[r] for r in rows)]
     model, random = FollowTheRegularisedLeader(len(names)), np.random.default_rng(seed)
     toxic = max(1, int(labels.sum()))
     importance = (1.0, float(np.clip((len(rows) - toxic) / toxic, 0.01, 100) ** 0.5))
@@ -97,7 +99,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = 3, bits: int =
             model.learn(rows[i], int(labels[i]), importance[int(labels[i])])
     weights = model.weights()
     found = np.flatnonzero(weights)
-    return SparseWeights(names[found], weights[found], model.bias, bits)
+    return SparseWeights(names[found].astype(np.int32), weights[found], model.bias, bits)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -109,9 +111,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     """
     sample = labelled_texts(docs, labels, "toxic", ~is_held_out(5, 0), sample_rows)
     got = map_batches(sample, lambda ids, raws, marks: {
-        "doc_id": ids, "label": marks, "buckets": [np.unique(buckets(r)) for r in raws]},
-        "doc_id long, label int, buckets array<int>").orderBy("doc_id").toPandas()
-    model = fit([np.asarray(b) for b in got["buckets"]], got["label"].to_numpy())
+        "doc_id": ids, "label": marks, "buckets": [np.unique(buckets(r)).tobytes() for r in raws]},
+        "doc_id long, label int, buckets binary").orderBy("doc_id").toPandas()
+    model = fit([np.frombuffer(b, np.int32) for b in got["buckets"]], got["label"].to_numpy())
     scored = map_batches(docs.select(F.col("doc_id").cast("long"), raw_text()),
                          lambda ids, raws: {"doc_id": ids, "score": model.probabilities(raws)},
                          "doc_id long, score double")
