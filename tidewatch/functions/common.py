@@ -15,12 +15,17 @@ def col_or(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A date, or a date and a time of day with an optional UTC offset.
+ISO_TIMESTAMP = (r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|UTC|[+-]\d{2}(:?\d{2})?)?)?\s*$")
+
+
 def parse_ts(c: str | Column) -> Column:
     """ISO-8601 text (offset, ``Z``, naive = UTC, or date only) to TIMESTAMP; anything else NULL.
 
     Relies on ``spark.sql.session.timeZone = UTC`` for naive values.
     """
-    return col_or(c).try_cast("timestamp")
+    text = col_or(c)
+    return F.when(text.cast("string").rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
 
 
 def as_of_ts(as_of: str | datetime | None = None) -> Column:

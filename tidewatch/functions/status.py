@@ -52,7 +52,7 @@ def _map_literal(d: dict) -> Column:
 
 def normalize_status(raw: Column) -> Column:
     """Trimmed exact name, else case-insensitive name, else lower-cased alias; else NULL."""
-    t = F.trim(raw)
+    t = F.regexp_replace(raw, r"^\s+|\s+$", "")
     lookup = {s.lower(): s for s in STATUSES}
     lookup.update(STATUS_ALIASES)
     return F.when(t.isin(STATUSES), t).otherwise(F.try_element_at(_map_literal(lookup), F.lower(t)))

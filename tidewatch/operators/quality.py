@@ -127,25 +127,14 @@ def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- drift (PSI)
 
-# Largest group whose values one task may hold for the exact ``percentile`` aggregate.
-IN_TASK_QUANTILE_LIMIT = 2_000_000
-
-
-def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float],
-                    in_task_limit: int = IN_TASK_QUANTILE_LIMIT) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
     """Linear-interpolation quantiles per key group, exact.
 
-    Groups are counted first (one small row per group).  When every group is
-    at most ``in_task_limit`` values, Spark's exact ``percentile`` aggregate
-    computes them (a group's values fit one task).  Larger groups are never
-    gathered: values are sorted with a distributed sort and numbered
-    (``with_position``), and only the two ranks around each requested
-    quantile are picked.  Returns keys + ``cuts`` (doubles in ``probs`` order).
+    No group is gathered, whatever its size: values are sorted with a
+    distributed sort and numbered (``with_position``), and only the two ranks
+    around each requested quantile are picked.  Returns keys + ``cuts``
+    (doubles in ``probs`` order).
     """
-    largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_task_limit:
-        return values.groupBy(*keys).agg(
-            F.percentile("value", F.array(*[F.lit(float(p)) for p in probs])).alias("cuts"))
     pos = with_position(values.select(*keys, "value"), [F.col(k) for k in keys] + [F.col("value")], "_gpos")
     counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -157,7 +146,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float],
             .withColumn("_lo", F.floor("_h").cast("long"))
             .withColumn("_hi", F.ceil("_h").cast("long")))
     ranks = need.select(*keys, "_start", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    ranks = ranks.select(*keys, (F.col("_start") + F.col("_r") + 1).alias("_gpos"), F.col("_r"))
+    ranks = ranks.select(*keys, (F.col("_start") + F.col("_r") + 1).alias("_gpos"), F.col("_r")).distinct()
     picked = pos.join(F.broadcast(ranks), keys + ["_gpos"]).select(*keys, "_r", "value")
     lo = picked.select(*keys, F.col("_r").alias("_lo"), F.col("value").alias("_vlo"))
     hi = picked.select(*keys, F.col("_r").alias("_hi"), F.col("value").alias("_vhi"))

@@ -90,8 +90,10 @@ def export_rows(normalized: DataFrame, export: DataFrame) -> DataFrame:
 def queue_sync(queue: DataFrame, normalized: DataFrame, batch_id: int | None = None) -> DataFrame:
     """The queue after merging one export (see module doc)."""
     export = pick_export(normalized, batch_id)
-    rows = export_rows(normalized, export).drop("scored_at").crossJoin(
-        F.broadcast(export.select(F.col("scored_at").alias("_sync_at"))))
+    listed = export_rows(normalized, export)
+    if listed.isEmpty():
+        raise ValueError("the export has no row with a shipment id")
+    rows = listed.drop("scored_at").crossJoin(F.broadcast(export.select(F.col("scored_at").alias("_sync_at"))))
     # an export's time is the time its last row was scored
     sync_time = iso_utc_text(F.col("_sync_at"))
     stored = queue.select("shipment_id", *[F.col(c).alias(f"_q_{c}") for c in WORKFLOW_FIELDS],

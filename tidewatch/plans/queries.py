@@ -33,24 +33,9 @@ def raw_table_load(spark: SparkSession, base: str) -> DataFrame:
     return src.raw_table_counts(spark, base)
 
 
-_MARTS: dict[tuple[int, str], DataFrame] = {}
-
-
 def feature_mart(spark: SparkSession, base: str) -> DataFrame:
-    """The feature mart of a folder; built once per session and kept (memory, then disk)
-    because most queries and every composite report read it."""
-    key = (id(spark), base)
-    if key not in _MARTS:
-        _MARTS[key] = M.feature_mart_of(Tables(spark, base)).persist()
-    return _MARTS[key]
-
-
-def clear_cache() -> None:
-    """Forget kept marts (after the tables of a folder changed)."""
-    for cache in (_MARTS, _GRAPHS):
-        for df in cache.values():
-            df.unpersist()
-        cache.clear()
+    """The feature mart of a folder, always from its current files."""
+    return M.feature_mart_of(Tables(spark, base))
 
 
 def kpi_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -350,17 +335,11 @@ def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None)
 
 # ---------------------------------------------------------------- knowledge graph
 
-_GRAPHS: dict[tuple[int, str], DataFrame] = {}
-
-
 def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
-    """The triple set of a folder; kept per session like the mart (graph questions reuse it)."""
-    key = (id(spark), base)
-    if key not in _GRAPHS:
-        t = Tables(spark, base)
-        _GRAPHS[key] = G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers,
-                                           t.products, t.delay_events, t.service_queue).persist()
-    return _GRAPHS[key]
+    """The triple set of a folder, always from its current files."""
+    t = Tables(spark, base)
+    return G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers,
+                               t.products, t.delay_events, t.service_queue)
 
 
 def triples_ntriples(spark: SparkSession, base: str) -> DataFrame:
