@@ -11,6 +11,7 @@ the next band where larger partners may lie.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -24,8 +25,10 @@ from .components import connected_components
 from .storage import briefly_stored, stored
 from .text import map_batches, mix, raw_text, shingle_hashes, word_hashes
 
-#: Parts beyond k + 1: only sets with more empty parts than this need signatures of empty parts.
+#: Parts beyond k + 1 for small sets: those with more empty parts than this get signatures of empty parts.
 SPARE_PARTS = 2
+#: Up to so many parts, the combinations of a set's empty parts are few.
+FEW_PARTS = 100
 BAND_GROWTH = 1.25
 SKETCH_WORDS = 4
 
@@ -57,7 +60,7 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
             _of_small_set(values, apart, int(salt), 0, made)
             found.append(np.array(made, np.uint64))
         else:
-            found.append(_of_parts(values, apart + 1 + SPARE_PARTS, salt))
+            found.append(_of_parts(values, apart + 1, spare_parts(largest, percent), salt))
     return np.concatenate(found)
 
 
@@ -71,9 +74,24 @@ def _salts(parts: int, salt: int) -> np.ndarray:
     return mix(np.arange(parts, dtype=np.uint64) + np.uint64(salt))
 
 
-def _of_parts(values: np.ndarray, parts: int, salt: np.uint64) -> np.ndarray:
-    """One signature for each part with elements.  At least ``SPARE_PARTS + 1`` parts agree between similar
-    sets; if all of those are empty, the sets share a combination of that many empty parts instead."""
+@lru_cache(maxsize=256)
+def spare_parts(largest: int, percent: int) -> int:
+    """Parts beyond k + 1 for a band.  Large sets have many parts, some of them empty by chance, so their spare
+    parts exceed the expected number of empty ones by five standard deviations."""
+    needed, spare = most_different(largest, percent) + 1, SPARE_PARTS
+    smallest = largest / BAND_GROWTH * percent / 100
+    if needed + spare > FEW_PARTS:
+        for _ in range(30):
+            empty = (needed + spare) * math.exp(-smallest / (needed + spare))
+            spare = math.ceil(empty + 5 * math.sqrt(empty) + 1)
+    return spare
+
+
+def _of_parts(values: np.ndarray, needed: int, spare: int, salt: np.uint64) -> np.ndarray:
+    """One signature for each part with elements.  More than ``spare`` parts agree between similar sets; if all of
+    those are empty, both sets have so many empty parts.  Small sets then share a combination of them, and the very
+    few large sets with as many share a signature of their band."""
+    parts = needed + spare
     cuts = np.searchsorted(values, _edges(parts))
     cuts[-1] = len(values)
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -82,9 +100,11 @@ def _of_parts(values: np.ndarray, parts: int, salt: np.uint64) -> np.ndarray:
     filled = cuts[1:] > cuts[:-1]
     full = mix(held[1:] - held[:-1] + _salts(parts, int(salt)))[filled]
     empty = np.flatnonzero(~filled).tolist()
-    if len(empty) <= SPARE_PARTS:
+    if len(empty) <= spare:
         return full
-    none = [hash((int(salt), *c)) & 0xFFFFFFFFFFFFFFFF for c in combinations(empty, SPARE_PARTS + 1)]
+    if parts > FEW_PARTS:
+        return np.append(full, salt)
+    none = [hash((int(salt), *c)) & 0xFFFFFFFFFFFFFFFF for c in combinations(empty, spare + 1)]
     return np.concatenate((full, mix(np.array(none, np.uint64))))
 
 
