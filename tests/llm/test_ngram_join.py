@@ -47,12 +47,13 @@ def near_copies(seed, groups=12, copies=9):
     return rows
 
 
-@pytest.mark.parametrize("ngram,percent", [(4, 85), (5, 80)])
-def test_same_components_as_all_pairs(spark, ngram, percent):
+@pytest.mark.parametrize("ngram,percent,crowded", [(4, 85, 32), (5, 80, 2)])
+def test_same_components_as_all_pairs(spark, ngram, percent, crowded):
     rows = near_copies(ngram)
     rows += [(1000, None), (1001, ""), (1002, " \n"), (1003, "one"), (1004, "ONE"), (1005, "one two"),
              (-5, "é" * 3), (-6, "É" * 3)]
-    got = similarity_components(spark.createDataFrame(rows, "doc_id long, text string"), ngram, percent).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similarity_components(docs, ngram, percent, crowded=crowded).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(rows, ngram, percent)
 
@@ -80,6 +81,20 @@ def test_empty_table_repeated_rows_and_other_columns(spark):
     assert sorted(map(tuple, similarity_components(twice).collect())) == [(1, 1, 1), (3, 1, 1), (3, 1, 1)]
 
 
+def test_shared_passage_and_rows_without_id(spark):
+    """Unlike documents around one passage stay apart, whatever the size of its buckets; near copies among them link."""
+    rng = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(40))} {passage}") for i in range(80)]
+    rows += [(100 + i, f"{rows[i][1]} end") for i in range(0, 80, 8)]
+    docs = spark.createDataFrame([*rows, (None, rows[0][1]), (None, None)], "doc_id long, text string")
+    for star_rounds in (0, 2):
+        got = similarity_components(docs, star_rounds=star_rounds, crowded=4).collect()
+        assert sorted(r.n_shingles for r in got if r.doc_id is None) == [0, 96]
+        assert all(r.component_id is None for r in got if r.doc_id is None)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == components(rows, 5, 80)
+
+
 def test_long_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(100, 99), (99, 101)], "a long, b long")
     got = dict(map(tuple, connected_components(links).collect()))

@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import briefly_stored, stored
+from .storage import stored
 from .text import map_batches, mix, raw_text, shingle_hashes, word_hashes
 
 #: Parts beyond k + 1 for small sets: those with more empty parts than this get signatures of empty parts.
 SPARE_PARTS = 2
 #: Up to so many parts, the combinations of a set's empty parts are few.
 FEW_PARTS = 100
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.5
 SKETCH_WORDS = 4
+#: Cells in which shingles are counted to tell rare ones from frequent ones: 2 MB, whatever the corpus.
+COUNT_CELLS = 1 << 18
 
 
 @lru_cache(maxsize=1 << 14)
@@ -131,64 +133,124 @@ def sketch(values: np.ndarray) -> np.ndarray:
 
 
 def _features(ngram: int, percent: int):
+    """Two kinds of row: (signature, node) for each signature of a set, and for each document ``about``, its doc_id,
+    number of shingles, node and sketch, dealt by a signature of its own so that one shuffle carries both."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
         for batch in batches:
-            sizes, nodes, made = [], [], []
-            for doc_id, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            made, nodes, counts, about = [np.zeros(0, np.uint64)], [], [], []
+            for doc_id, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 values = np.unique(shingle_hashes(word_hashes(raw), ngram))
-                sizes.append(len(values))
-                key = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                first = len(values) > 0 and key not in seen
-                nodes.append(seen.setdefault(key, doc_id) if len(values) else doc_id)
-                made.append(signatures(values, percent).view(np.int64) if first else None)
+                node, drawn = doc_id, [None] * SKETCH_WORDS
+                if len(values) and doc_id is not None:
+                    key = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
+                    if key not in seen:
+                        made.append(signatures(values, percent))
+                        nodes.append(doc_id)
+                        counts.append(len(made[-1]))
+                        drawn = sketch(values).tolist()
+                    node = seen.setdefault(key, doc_id)
+                about.append([doc_id, len(values), node, *drawn])
+            found = np.concatenate(made).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(made, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "signatures"])
+                [pa.array(found), pa.array(np.repeat(np.array(nodes, np.int64), counts)),
+                 pa.nulls(len(found), pa.list_(pa.int64()))], names=["signature", "node", "about"])
+            own = np.array([row if a[0] is None else a[0] for row, a in enumerate(about)], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(own.view(np.uint64)).view(np.int64)), pa.nulls(len(about), pa.int64()), pa.array(about, pa.list_(pa.int64()))],
+                names=["signature", "node", "about"])
     return run
 
 
-def _sets(texts: DataFrame, ngram: int) -> DataFrame:
-    """(node, n_shingles, sketch, shingles) of each text (node, text)."""
-    def shingles(ids: list, raws: list) -> dict:
-        sets = [np.unique(shingle_hashes(word_hashes(r), ngram)) for r in raws]
-        return {"node": ids, "n_shingles": [len(s) for s in sets], "sketch": [sketch(s) for s in sets],
-                "shingles": [s.view(np.int64) for s in sets]}
-
-    return map_batches(texts, shingles, "node long, n_shingles long, sketch array<long>, shingles array<long>")
-
-
 def _similar(a: Column, b: Column, both: Column, percent: int) -> Column:
     return 100 * both >= percent * (a + b - both)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are as similar as ``percent``.
 
-    Sizes and sketches tell most others apart before any set is moved; the rest is settled by exact intersection.
+    Sizes and sketches tell most others apart before any text is moved; the rest is settled by exact intersection.
     """
-    left = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("ka"))
-    right = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("kb"))
+    left = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("ka"))
+    right = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("kb"))
     apart = sum((F.bit_count(F.col("ka")[i].bitwiseXOR(F.col("kb")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     total = F.col("na") + F.col("nb")
-    maybe = (pairs.distinct().join(left, "a").join(right, "b")
-             .where((apart * (100 + percent) <= total * (100 - percent))
-                    & _similar(F.col("na"), F.col("nb"), F.least("na", "nb"), percent)).select("a", "b"))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (maybe.join(left, "a").join(right, "b")
-            .where(_similar(F.size("sa"), F.size("sb"), both, percent)).select("a", "b"))
-
+    maybe = stored(pairs.distinct().join(left, "a").join(right, "b")
+                   .where((apart * (100 + percent) <= total * (100 - percent))
+                          & _similar(F.col("na"), F.col("nb"), F.least("na", "nb"), percent)).select("a", "b"),
+                   "ngram-candidates")
+    members = maybe.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = texts.join(members, "node", "left_semi")
+
+    def alike(a: list, b: list, raw_a: list, raw_b: list) -> dict:
+        kept = []
+        for i, pair in enumerate(zip(raw_a, raw_b, strict=True)):
+            one, other = (np.unique(shingle_hashes(word_hashes(raw), ngram)) for raw in pair)
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            if both and 100 * both >= percent * (len(one) + len(other) - both):
+                kept.append(i)
+        return {"a": [a[i] for i in kept], "b": [b[i] for i in kept]}
+
+    both = (maybe.join(texts.select(F.col("node").alias("a"), F.col("text").alias("raw_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("raw_b")), "b"))
+    return map_batches(both.select("a", "b", "raw_a", "raw_b"), alike, "a long, b long")
+
+
+def _pairs_by_rare_shingles(crowd: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components within ``crowd`` (node, component) that share one of their rarest shingles.
+
+    With all shingles in one order, two similar sets share one of the first (1 - similarity) * size + 1 of each.
+    Any order will do; this one puts rare shingles first, so a passage that many documents share brings none of them
+    together.  It comes from counts of shingles in a fixed number of hashed cells.
+    """
+    texts = texts.join(crowd, "node").select("node", "component", "text")
 
-def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, star_rounds: int = 2) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            for raw in batch.column(0).to_pylist():
+                values = np.unique(shingle_hashes(word_hashes(raw), ngram))
+                np.add.at(cells, (values % np.uint64(COUNT_CELLS)).astype(int), 1)
+        held = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(cells[held])], names=["cell", "n"])
+
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    sums = (texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+            .toArrow())
+    counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+
+    def rarest(ids: list, components: list, raws: list) -> dict:
+        found = {"shingle": [], "node": [], "component": [], "size": []}
+        for node, component, raw in zip(ids, components, raws, strict=True):
+            values = np.unique(shingle_hashes(word_hashes(raw), ngram))
+            often = counts[(values % np.uint64(COUNT_CELLS)).astype(int)]
+            first = np.lexsort((values, often))[:len(values) - (percent * len(values) + 99) // 100 + 1]
+            shared = values[first[often[first] > 1]].view(np.int64).tolist()
+            found["shingle"] += shared
+            for name, value in (("node", node), ("component", component), ("size", len(values))):
+                found[name] += [value] * len(shared)
+        return found
+
+    same = Window.partitionBy("shingle")
+    rare = (map_batches(texts, rarest, "shingle long, node long, component long, size long")
+            .withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same))
+            .where("low < high"))
+    rare = stored(rare.select("shingle", "node", "component", "size"), "ngram-rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    sizes = _similar(F.col("a.size"), F.col("b.size"), F.least("a.size", "b.size"), percent)
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & sizes)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
+
+def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, star_rounds: int = 2,
+                          crowded: int = 32) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their sets of word n-grams.
 
     Takes doc_id and text; other columns are ignored.  Returns one row per
     input row: doc_id, n_shingles (size of the set), component_id (smallest
     doc_id reachable over links).  A text shorter than ``ngram`` words is one
-    shingle; a null or blank text has no shingle and links with nothing.
+    shingle; a null or blank text has no shingle and links with nothing, and
+    neither does a row without doc_id, whose component_id is null.
     Repeated rows of a doc_id count as one document.
 
     Equal sets within a task share one node, so copies cost one row per task.
@@ -196,22 +258,23 @@ def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, st
     node, then with members of its largest component, which joins large groups
     at linear cost.
     The last round compares all remaining pairs of a bucket that lie in
-    different components, so no link between components is missed.
+    different components, so no link between components is missed.  Members of
+    buckets with more than ``crowded`` nodes, such as those that hold one
+    passage, are compared where they also share a rare shingle.
     """
-    given = docs.select(F.col("doc_id").cast("long"), raw_text())
-    sizes = "doc_id long, n_shingles long, node long"
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), raw_text())
     same = Window.partitionBy("signature")
-    with briefly_stored(given.mapInArrow(_features(ngram, percent), sizes + ", signatures array<long>"),
-                        "ngram-signatures") as signed:
-        features = stored(signed.drop("signatures"), "ngram-sizes")
-        buckets = stored(signed.select("node", F.explode("signatures").alias("signature"))
-                         .withColumn("a", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
-                         .where("a < last").select("signature", "node", "a"), "ngram-buckets")
-    sets = stored(_sets(given.withColumnRenamed("doc_id", "node")
-                        .join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), ngram),
-                  "ngram-members")
+    rows = stored(texts.mapInArrow(_features(ngram, percent), "signature long, node long, about array<long>")
+                  .withColumn("a", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+                  .where("a < last or about is not null").select("signature", "node", "a", "about"), "ngram-buckets")
+    about = rows.where("about is not null").select(
+        *(F.col("about")[i].alias(name) for i, name in enumerate(("doc_id", "n_shingles", "node"))),
+        F.slice("about", 4, SKETCH_WORDS).alias("sketch"))
+    buckets = rows.where("node is not null").select("signature", "node", "a")
+    nodes = stored(about.where("sketch[0] is not null").select("node", "n_shingles", "sketch").distinct()
+                   .join(buckets.select("node").distinct(), "node", "left_semi"), "ngram-nodes")
     pairs = buckets.where("node <> a").select("a", F.col("node").alias("b"))
-    links, components = None, sets.select("node", F.col("node").alias("component"))
+    links, components = None, nodes.select("node", F.col("node").alias("component")).distinct()
     for turn in range(star_rounds + 1):
         if turn:
             # only buckets whose nodes lie in several components are still open; those outside a bucket's largest
@@ -220,26 +283,30 @@ def similarity_components(docs: DataFrame, ngram: int = 5, percent: int = 80, st
             sized = components.join(components.groupBy("component").agg(F.count("node").alias("members")), "component")
             buckets = stored(buckets.select("signature", "node").join(sized, "node")
                              .withColumn("hub", hub).withColumn("low", F.min("component").over(same))
-                             .withColumn("high", F.max("component").over(same)).where("low < high")
-                             .select("signature", "node", "component", F.col("hub.node").alias("a"),
+                             .withColumn("high", F.max("component").over(same))
+                             .withColumn("held", F.count("node").over(same)).where("low < high")
+                             .select("signature", "node", "component", "held", F.col("hub.node").alias("a"),
                                      F.col("hub.component").alias("other")), "ngram-buckets")
             if turn < star_rounds:
                 pairs = buckets.where("component <> other").select("a", F.col("node").alias("b"))
             else:
-                left = buckets.select("signature", F.col("node").alias("a"), F.col("component").alias("ca"))
-                right = buckets.select("signature", F.col("node").alias("b"), F.col("component").alias("cb"))
-                pairs = left.join(right, "signature").where("ca < cb").select("a", "b")
-        found = stored(_verified(pairs, sets, percent), "ngram-links")
+                small = buckets.where(F.col("held") <= crowded)
+                left = small.select("signature", F.col("node").alias("a"), F.col("component").alias("ca"))
+                right = small.select("signature", F.col("node").alias("b"), F.col("component").alias("cb"))
+                crowd = buckets.where(F.col("held") > crowded).select("node", "component").distinct()
+                pairs = (left.join(right, "signature").where("ca < cb").select("a", "b")
+                         .union(_pairs_by_rare_shingles(crowd, texts, ngram, percent)))
+        found = stored(_verified(pairs, nodes, texts, ngram, percent), "ngram-links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             joined = connected_components(links).withColumnRenamed("component", "joined")
-            components = stored(sets.select("node").join(joined, "node", "left")
+            components = stored(nodes.select("node").distinct().join(joined, "node", "left")
                                 .select("node", F.coalesce("joined", "node").alias("component")), "ngram-components")
-    grouped = features.select("doc_id", "n_shingles", "node").join(
+    grouped = about.select("doc_id", "n_shingles", "node").join(
         components.where("component <> node"), "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "component").select("doc_id", "n_shingles", "component_id")
+    return grouped.join(least, "component", "left").select("doc_id", "n_shingles", "component_id")
 
 
 def without_similar(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from ..session import new_subdir
@@ -19,16 +16,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_subdir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """As ``stored``, but the table goes once the ``with`` block ends; write what you need of it before that."""
-    spark = df.sparkSession
-    path = new_subdir(spark, name)
-    df.write.parquet(path)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        own = spark._jvm.org.apache.hadoop.fs.Path(path)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
