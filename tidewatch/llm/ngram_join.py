@@ -220,25 +220,28 @@ def _pairs_by_rare_shingles(crowd: DataFrame, texts: DataFrame, ngram: int, perc
     counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
 
     def rarest(ids: list, components: list, raws: list) -> dict:
-        found = {"shingle": [], "node": [], "component": [], "size": []}
+        found = {"shingle": [], "node": [], "component": [], "size": [], "rest": []}
         for node, component, raw in zip(ids, components, raws, strict=True):
             values = np.unique(shingle_hashes(word_hashes(raw), ngram))
             often = counts[(values % np.uint64(COUNT_CELLS)).astype(int)]
             first = np.lexsort((values, often))[:len(values) - (percent * len(values) + 99) // 100 + 1]
-            shared = values[first[often[first] > 1]].view(np.int64).tolist()
+            places = np.flatnonzero(often[first] > 1)
+            shared = values[first[places]].view(np.int64).tolist()
             found["shingle"] += shared
+            found["rest"] += (len(values) - places).tolist()
             for name, value in (("node", node), ("component", component), ("size", len(values))):
                 found[name] += [value] * len(shared)
         return found
 
     same = Window.partitionBy("shingle")
-    rare = (map_batches(texts, rarest, "shingle long, node long, component long, size long")
+    rare = (map_batches(texts, rarest, "shingle long, node long, component long, size long, rest long")
             .withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same))
             .where("low < high"))
-    rare = stored(rare.select("shingle", "node", "component", "size"), "ngram-rare")
+    rare = stored(rare.select("shingle", "node", "component", "size", "rest"), "ngram-rare")
     a, b = rare.alias("a"), rare.alias("b")
-    sizes = _similar(F.col("a.size"), F.col("b.size"), F.least("a.size", "b.size"), percent)
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & sizes)
+    # from the first shingle that two sets share, they have at most the shorter rest in common
+    enough = _similar(F.col("a.size"), F.col("b.size"), F.least("a.rest", "b.rest"), percent)
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & enough)
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
