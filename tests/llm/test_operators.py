@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -64,6 +65,47 @@ def test_benchmark_items_are_found_and_others_left_alone(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_whatever_was_edited():
+    rng = random.Random(11)
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    def best(document, item):
+        """Of all item-sized windows, also those over the document's ends."""
+        found = [0]
+        for start in range(5 - len(item), len(document) - 4):
+            a, b = shingles(document[max(start, 0):start + len(item)]), shingles(item)
+            found.append((a & b).total() / (a | b).total())
+        return max(found)
+
+    def hashed(words):
+        return decontamination.plain_hashes(" ".join(words))
+
+    ends = some_words(rng, 30)
+    middle = some_words(rng, 49)
+    cases = [(ends, ["x", *ends[1:-1], "y"], 24 / 28), (middle, middle[:24] + ["x"] + middle[25:], 0.8)]
+    for _ in range(600):
+        item = some_words(rng, rng.randrange(5, 90), rng.choice([2, 4, 400]))
+        copy = list(item)
+        for _ in range(rng.randrange(4)):
+            at = rng.choice([0, len(copy) - 1, rng.randrange(len(copy))])
+            copy[at:at + rng.randrange(2)] = rng.choice([[], ["x"], ["x", "y"]])
+            copy = copy or ["x"]
+        cases.append((item, copy, None))
+    leaked = 0
+    for item, copy, similarity in cases:
+        before, after = (20 if similarity else rng.choice([0, 20]) for _ in range(2))
+        document = some_words(rng, before) + copy + some_words(rng, after)
+        want = best(document, item)
+        assert similarity is None or want == similarity
+        got = list(decontamination.ItemIndex({7: hashed(item)}, 0.8).leaks([hashed(some_words(rng, 9)), hashed(document)])
+                   if len(document) > 4 else [])
+        assert [(d, i, s) for d, i, s, _, _ in got] == ([(1, 7, want)] if want >= 0.8 else [])
+        leaked += len(got)
+    assert 100 < leaked < len(cases) - 100
+
+
 def test_mixture_meets_targets_within_limits(spark):
     rng = random.Random(4)
     sizes = {"a": 50, "b": 400, "c": 3, None: 60, "d": 0}

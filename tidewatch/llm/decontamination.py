@@ -1,18 +1,19 @@
-"""Find benchmark items in documents by SimHash of item-sized windows.
-
-Items are cut into equal parts, few enough that an item as similar as asked
-for leaves one part untouched.  Every window of a document that has a part's
-length gets a 64-bit SimHash of its words.  Fingerprints are indexed by blocks
-of bits: with one block more than the radius, any fingerprint within the
-radius equals an indexed one in some block.  Each candidate is then verified
-on the item-sized window around it, by the weighted Jaccard similarity of word
-shingles.
+"""Find benchmark items in documents by shingles that any similar window must share.
+
+A window as similar to an item as asked for lacks only so many of the item's
+shingles.  One shingle more than that is indexed for each item, the rarest
+among the items, so every such window holds an indexed one, whatever words were
+changed, added, left out or moved.  For each document and item that meet in an
+indexed shingle, the similarity of the best item-sized window is then computed
+exactly, from the places of all the item's shingles in the document.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,14 @@ from pyspark.sql import functions as F
 
 from .text import raw_text, shingle_hashes, word_hashes
 
-RADIUS = 3
 SHINGLE = 5
-#: Windows of up to this ratio of lengths share one length.
-LADDER = 1.5
 #: Items that one pass over the documents looks for; more take more passes.
 ITEMS_A_PASS = 20_000
-#: Words of several documents that are fingerprinted together.
+#: Words of several documents that are looked up together.
 BLOCK_WORDS = 1 << 14
+#: Bits of a shingle's hash that tell most unknown shingles from indexed ones.
+MARK_BITS = 22
 _PLAIN = bytes.maketrans(b".,;:!?\"'()[]*#$%&|<>/\\-_=+~^{}@`", b" " * 32)
-#: Counts of a window's words fit in a byte.
-LONGEST_PART = 255
 
 
 def plain_hashes(text: str | None) -> np.ndarray:
@@ -39,96 +37,77 @@ def plain_hashes(text: str | None) -> np.ndarray:
     return word_hashes((text or "").lower().encode("utf-8", "replace").translate(_PLAIN))
 
 
-def running_bits(hashes: np.ndarray) -> np.ndarray:
-    """For each bit, in how many words before each position it is set: eight one-byte counts to a number.
-    The counts overflow into each other, but not their differences over up to 255 words."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
-    sums = np.zeros((len(hashes) + 1, 8), np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return sums
-
-
-def simhashes(sums: np.ndarray, length: int) -> np.ndarray:
-    """The fingerprint of every window of ``length`` words: the bits that most of its words have."""
-    counts = (sums[length:] - sums[:-length]).view(np.uint8)
-    return np.packbits(counts > length // 2, axis=1).view(np.uint64).ravel()
-
-
-def blocks(prints: np.ndarray) -> list[np.ndarray]:
-    """The fingerprints' bits in RADIUS + 1 blocks: those within the radius of each other agree in one at least."""
-    return list(prints.view(np.uint16).reshape(-1, RADIUS + 1).T)
-
-
-def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared part of two multisets of shingles."""
-    names, places = np.unique(np.concatenate((a, b)), return_inverse=True)
-    first, second = (np.bincount(p, minlength=len(names)) for p in (places[:len(a)], places[len(a):]))
-    return float(np.minimum(first, second).sum() / max(1, np.maximum(first, second).sum()))
+class Item:
+    """An item's shingles with their counts, and how many of them a similar window shares at least."""
+
+    def __init__(self, hashes: np.ndarray, similarity: float):
+        self.words = len(hashes)
+        self.size = len(hashes) - SHINGLE + 1
+        self.names, self.counts = np.unique(shingle_hashes(hashes, SHINGLE), return_counts=True)
+        self.needed = max(1, math.ceil(Fraction(str(similarity)) * self.size))
+
+    def best_window(self, ordered: np.ndarray, places: np.ndarray) -> tuple[float, int]:
+        """(similarity, first word) of the document's first best item-sized window, (0, 0) if none shares enough.
+
+        ``ordered`` has the document's shingles in order of their hashes and
+        ``places`` where they stand.  Windows may reach over the document's ends.
+        """
+        low = np.searchsorted(ordered, self.names)
+        held = np.searchsorted(ordered, self.names, "right") - low
+        if np.minimum(held, self.counts).sum() < self.needed:
+            return 0.0, 0
+        firsts = np.cumsum(held) - held
+        nth = np.arange(held.sum()) - np.repeat(firsts, held)  # among the places of the same shingle
+        at = places[np.repeat(low, held) + nth]
+        # a shingle counts in windows that hold it and fewer than the item's count of the same before it
+        count = np.repeat(self.counts, held)
+        begin = at - self.size + 1
+        more = np.flatnonzero(nth >= count)
+        begin[more] = np.maximum(begin[more], at[more - count[more]] + 1)
+        starts = np.unique(np.concatenate((begin, at)))
+        shared = np.searchsorted(np.sort(begin), starts, "right") - np.searchsorted(np.sort(at), starts)
+        sizes = np.minimum(starts + self.size, len(ordered)) - np.maximum(starts, 0)
+        alike = shared / (self.size + sizes - shared)
+        best = int(np.argmax(alike))
+        return float(alike[best]), max(int(starts[best]), 0)
 
 
 class ItemIndex:
-    """Fingerprints of the items' parts, by window length and blocks of bits."""
+    """The items by their indexed shingles."""
 
     def __init__(self, items: dict[int, np.ndarray], similarity: float):
-        self.items = {i: h for i, h in items.items() if len(h) >= SHINGLE}
-        self.shingles = {i: shingle_hashes(h, SHINGLE) for i, h in self.items.items()}
         self.similarity = similarity
-        parts = []  # (words in part, item, first word)
-        for item, hashes in self.items.items():
-            n = len(hashes) - SHINGLE + 1
-            # each changed word alters up to SHINGLE shingles on either side
-            changes = int(n * (1 - similarity) / (1 + similarity) / SHINGLE)
-            count = max(changes + 1, -(-len(hashes) // LONGEST_PART))
-            edges = np.linspace(0, len(hashes), count + 1).astype(int).tolist()
-            parts += [(b - a, item, a) for a, b in zip(edges, edges[1:], strict=False)]
-        by_length: dict[int, list] = defaultdict(list)
-        shortest = 0
-        for words, item, start in sorted(parts):
-            if words > shortest * LADDER:
-                shortest = words
-            by_length[shortest] += {(item, start), (item, start + words - shortest)}
-        self.lengths = {}
-        for length, found in by_length.items():
-            prints = np.concatenate([simhashes(running_bits(self.items[i][at:at + length]), length) for i, at in found])
-            known = np.zeros((RADIUS + 1, 1 << 16), bool)
-            for mark, block in zip(known, blocks(prints), strict=True):
-                mark[block] = True
-            self.lengths[length] = (found, prints, known)
-
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, position its first word would have) for each window within the radius of an indexed part."""
-        sums = running_bits(hashes)
-        for length, (found, prints, known) in self.lengths.items():
-            if len(hashes) < length:
-                continue
-            own = simhashes(sums, length)
-            maybe = np.zeros(len(own), bool)
-            for mark, block in zip(known, blocks(own), strict=True):
-                maybe |= mark[block]
-            at = np.flatnonzero(maybe)
-            for piece in np.array_split(at, 1 + len(at) * len(prints) // (1 << 22)):
-                near = np.bitwise_count(own[piece][:, None] ^ prints) <= RADIUS
-                for i, j in zip(*np.nonzero(near), strict=True):
-                    item, start = found[j]
-                    yield item, int(piece[i]) - start
+        self.items = {i: Item(h, similarity) for i, h in items.items() if len(h) >= SHINGLE}
+        self.found: dict[int, list[int]] = defaultdict(list)
+        self.marks = np.zeros(1 << MARK_BITS, bool)
+        if not self.items:
+            return
+        names, spread = np.unique(np.concatenate([x.names for x in self.items.values()]), return_counts=True)
+        for i, item in self.items.items():
+            rarest = np.lexsort((item.names, spread[np.searchsorted(names, item.names)]))
+            # so many that a window without any of them lacks too much
+            enough = np.searchsorted(np.cumsum(item.counts[rarest]), item.size - item.needed + 1) + 1
+            chosen = item.names[rarest[:enough]]
+            self.marks[chosen >> np.uint64(64 - MARK_BITS)] = True
+            for name in chosen.tolist():
+                self.found[name].append(i)
 
     def leaks(self, documents: list[np.ndarray]) -> Iterator[tuple[int, int, float, int, int]]:
         """(document, item, similarity, first word, words) of the best window of each leaked item."""
-        sizes = np.array([len(d) for d in documents])
-        ends = np.cumsum(sizes)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for item, start in set(self.candidates(np.concatenate(documents))):
-            size = len(self.items[item])
-            middle = min(max(start + size // 2, 0), int(ends[-1]) - 1)
-            document = int(np.searchsorted(ends, middle, "right"))
-            low, high = int(ends[document] - sizes[document]), int(ends[document])
-            window = documents[document][max(start, low) - low:min(start + size, high) - low]
-            if len(window) >= SHINGLE:
-                alike = weighted_jaccard(shingle_hashes(window, SHINGLE), self.shingles[item])
-                best[document, item] = max(best.get((document, item), (0.0, 0)), (alike, low - max(start, low)))
-        for (document, item), (alike, start) in best.items():
+        shingles = [shingle_hashes(d, SHINGLE) for d in documents]
+        together = np.concatenate(shingles)
+        at = np.flatnonzero(self.marks[together >> np.uint64(64 - MARK_BITS)])
+        owners = np.searchsorted(np.cumsum([len(x) for x in shingles]), at, "right")
+        pairs = {(d, i) for d, name in set(zip(owners.tolist(), together[at].tolist(), strict=True))
+                 for i in self.found.get(name, ())}
+        last = None
+        for document, i in sorted(pairs):
+            if document != last:
+                last, places = document, np.argsort(shingles[document], kind="stable")
+                ordered = shingles[document][places]
+            alike, start = self.items[i].best_window(ordered, places)
             if alike >= self.similarity:
-                yield document, item, alike, -start, len(self.items[item])
+                yield document, i, alike, start, self.items[i].words
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -168,7 +147,7 @@ def _leaks(given: DataFrame, items: dict[int, np.ndarray], similarity: float) ->
             ids, documents, size = [], [], 0
             for doc_id, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 hashes = plain_hashes(raw.decode("utf-8", "replace") if raw else None)
-                if len(hashes) >= SHINGLE and index.lengths:
+                if len(hashes) >= SHINGLE and index.items:
                     ids.append(doc_id)
                     documents.append(hashes)
                     size += len(hashes)
