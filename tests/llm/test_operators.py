@@ -173,7 +173,7 @@ def test_classifiers_on_held_out_documents(spark, sf001):
 
 
 def test_licence_rules():
-    known = licenses.known_sentences()
+    known = licenses.Known()
     s = licenses.SENTENCES
     full = "\n".join(["MIT License", "Copyright (c) somebody", s["mit-grant"].replace("software and", "software\nand"),
                       s["mit-notice"], "The software is provided as is.", s["mit-liability"]])
@@ -183,6 +183,29 @@ def test_licence_rules():
     assert licenses.licences(b"", known) == [] == licenses.licences(s["mit-notice"].encode(), known)
 
 
+def test_licence_notices_as_they_are_written():
+    apache = """#  Copyright 2020 somebody. All rights reserved.
+#
+#  Licensed under the Apache License, Version 2.0 (the "License");
+#  you may not use this file except in compliance with the License.
+#  You may obtain a copy of the License at
+#      http://www.apache.org/licenses/LICENSE-2.0"""
+    known = licenses.Known()
+    for text, want in [
+        (apache, [("Apache-2.0", 3)]),
+        ("// SPDX-License-Identifier: MIT\nint x;", [("MIT", 1)]),
+        ("SPDX-License-Identifier: GPL-2.0+ OR BSD-3-Clause", [("GPL-2.0-or-later", 1), ("BSD-3-Clause", 1)]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", [("MIT", 1)]),
+        ("It is released under the terms of the GNU General Public License, version 3, or (at your option) any later version.",
+         [("GPL-3.0-or-later", 1)]),
+        ("The end. All rights reserved.", [(licenses.RESERVED, 1)]),
+        ("This is not licensed under the MIT License. Licensed under mitigating terms.", []),
+    ]:
+        assert [(m[0], m[3]) for m in licenses.licences(text.encode(), known)] == want
+    first, end = licenses.licences("é. Released under CC BY 4.0.".encode(), known)[0][1:3]
+    assert "é. Released under CC BY 4.0.".encode()[first:end] == b"Released under CC BY 4.0"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rng = random.Random(7)
     rows = [(f"r{i}", rng.choice(["response", "revisit", "revisit"]), rng.choice(["http://A.org/x/", "https://www.a.org/x#t"]),

@@ -1,15 +1,18 @@
 """Recognise licences by the sentences of their texts and notices.
 
-Sentences are normalised and mapped to the identifiers of known licence
-sentences.  A rule is an ordered list of such identifiers; it matches where a
-document has them one after another, whatever other sentences lie between
-two of them within a short distance.
+Texts are compared by their words, without case, punctuation, line breaks and
+comment marks.  Known sentences, and notices that name a licence, are found
+wherever they stand and get an identifier.  A rule is an ordered list of such
+identifiers; it matches where a document has them one after another, whatever
+other sentences lie between two of them within a short distance.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,8 +43,13 @@ NAMES = {
 }
 #: Openings of a notice that names a licence.
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "Available under", "Published under",
-            "This work is licensed under", "This software is licensed under", "This project is licensed under",
-            "This program is licensed under", "This file is licensed under", "SPDX-License-Identifier:"]
+            "Licenses this file to you under", "SPDX-License-Identifier:"]
+#: Words that may stand between an opening and a name.
+BETWEEN = ["the terms of the", "the terms of", "the", "a", "an"]
+#: Words after the name of a GNU licence that allow its later versions too.
+LATER = ["or later", "or any later version", "or (at your option) any later version", "or newer"]
+#: What a reservation of all rights is called where no licence is near.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 #: Sentences of full licence texts and of their standard notices, by identifier.
 SENTENCES = {
@@ -73,100 +81,114 @@ SENTENCES = {
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "rights-reserved": "All rights reserved.",
 }
 #: (licence, ordered sentences); where one rule's sentences begin another's, the longer match counts.
+#: A notice that names a licence is a sentence "names:" with its identifier.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "mit-liability"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", ["names:Apache-2.0", "apache-use", "apache-copy"]),
+    ("Apache-2.0", ["names:Apache-2.0", "apache-use"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("MPL-2.0", ["mpl-terms"]),
     ("Unlicense", ["unlicense-free"]),
+    (RESERVED, ["rights-reserved"]),
 ]
 #: Most unknown sentences between two of a rule.
 GAP = 3
-#: Most bytes of a known sentence as it may be laid out in a text.
-LONGEST = 1000
 _END = re.compile(rb"[.!?;:]+(?=\s|$)|\n[ \t]*\n")
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
 
-def normalised(sentence: bytes) -> bytes:
-    """Lower-case words without punctuation, markup or list marks, a leading number left out."""
-    words = sentence.translate(_PLAIN).split()
-    return b" ".join(words[1:] if len(words) > 1 and words[0].isdigit() else words)
-
-
-def known_sentences() -> dict[bytes, str]:
-    """Identifier by normalised sentence: the sentences above, and every opening with every name."""
-    found = {}
-    for opening in OPENINGS:
-        for licence, names in NAMES.items():
-            for name in names:
-                for article in ("", "the ", "a "):
-                    found[normalised(f"{opening} {article}{name}".encode())] = f"names:{licence}"
-                    found[normalised(f"{opening} {article}{name} license".encode())] = f"names:{licence}"
-    for name, text in SENTENCES.items():
-        for part in _END.split(text.encode()):
-            if part.strip():
-                found[normalised(part)] = name
-    return found
-
+class Mark(NamedTuple):
+    """A known sentence or notice in a text, with the numbers of the text's sentences that it begins and ends in."""
+
+    name: str
+    start: int
+    end: int
+    first: int
+    last: int
+
+
+def words(text: str) -> bytes:
+    """The text's lower-case words without punctuation."""
+    return b" ".join(text.encode().translate(_PLAIN).split())
+
+
+def one_of(texts: list[str]) -> bytes:
+    """A pattern for any of the texts, the longest that fits, with any gaps between words."""
+    return b"(?:" + b"|".join(w.replace(b" ", b" +") for w in sorted({*map(words, texts)}, key=len, reverse=True)) + b")"
+
+
+class Known:
+    """Patterns of the known sentences and notices, for texts without case and punctuation."""
+
+    def __init__(self):
+        self.licences = {words(name): licence for licence, names in NAMES.items()
+                         for name in (licence, licence.removesuffix("-only"), *names)}
+        self.sentences = {words(text): name for name, text in SENTENCES.items()}
+        name = b"(" + one_of([n.decode() for n in self.licences]) + b")(?: +licen[sc]e)?( +" + one_of(LATER) + b")?(?![^ ])"
+        self.all = re.compile(b"(?<![^ ])(?:" + one_of(OPENINGS) + b" +(?:" + one_of(BETWEEN) + b" +)?" + name
+                              + b"|" + one_of([*SENTENCES.values()]) + b"(?![^ ]))")
+        self.another = re.compile(b" +(?:or|and)(?: +the)? +" + name)
+
+    def marks(self, raw: bytes) -> Iterator[tuple[str, int, int]]:
+        """(identifier, start byte, end byte) of each known sentence and named licence, in order."""
+        plain = raw.translate(_PLAIN)
+        for match in self.all.finditer(plain):
+            if not match[1]:
+                yield self.sentences[b" ".join(match[0].split())], *match.span()
+            elif not plain.endswith(b" not ", 0, match.start()):
+                while match:
+                    licence = self.licences[b" ".join(match[1].split())]
+                    if match[2] or raw[match.end():match.end() + 1] == b"+":
+                        licence = licence.replace("-only", "-or-later")
+                    yield f"names:{licence}", *match.span()
+                    match = self.another.match(plain, match.end())
+
+
+def follow(marks: list[Mark], at: int, rule: list[str]) -> list[int]:
+    """Places of the rule's sentences from ``at`` on, none unless all are there within the distance."""
+    if marks[at].name != rule[0]:
+        return []
+    places = [at]
+    for part in rule[1:]:
+        last = marks[at].last
+        at += 1
+        while at < len(marks) and marks[at].name != part and marks[at].first - last <= GAP + 1:
+            at += 1
+        if at == len(marks) or marks[at].first - last > GAP + 1:
+            return []
+        places.append(at)
+    return places
 
-def sentences(raw: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-    """(number, start, end, normalised) of each sentence.
 
-    A heading or notice may lack a closing mark, so of a sentence over several
-    lines, each line counts too, and the rest of the sentence from each line on
-    where that is no longer than a licence's sentence may be.
-    """
-    start = 0
-    for number, end in enumerate([*(m.start() for m in _END.finditer(raw)), len(raw)]):
-        part = raw[start:end]
-        if part.strip():
-            yield number, start, end, normalised(part)
-            if b"\n" in part.strip():
-                at = start
-                for line in part.split(b"\n"):
-                    if line.strip():
-                        yield number, at, at + len(line), normalised(line)
-                        if start < at and end - at <= LONGEST and at + len(line) < end:
-                            yield number, at, end, normalised(raw[at:end])
-                    at += len(line) + 1
-        start = end + 1
-
-
-def licences(raw: bytes, known: dict[bytes, str]) -> list[tuple[str, int, int, int]]:
+def licences(raw: bytes, known: Known) -> list[tuple[str, int, int, int]]:
     """(licence, start byte, end byte, sentences) of each rule that the text meets, in order."""
-    named = [(number, name, start, end) for number, start, end, sentence in sentences(raw)
-             if (name := known.get(sentence))]
-    found, at = [], 0
-    while at < len(named):
-        order, name, start, end = named[at]
-        if name.startswith("names:"):
-            found.append((name[6:], start, end, 1))
-            at += 1
+    named = list(known.marks(raw))
+    if not named:
+        return []
+    ends = [m.start() for m in _END.finditer(raw)]
+    marks = [Mark(name, start, end, bisect_left(ends, start), bisect_left(ends, end)) for name, start, end in named]
+    found, used = [], set()
+    for at, mark in enumerate(marks):
+        if at in used:
             continue
-        best = None
-        for licence, rule in RULES:
-            place, last, stop = at, order, end
-            for part in rule:
-                while place < len(named) and named[place][1] != part and named[place][0] - last <= GAP and place > at:
-                    place += 1
-                if place >= len(named) or named[place][1] != part or named[place][0] - last > GAP + 1:
-                    break
-                last, stop = named[place][0], named[place][3]
-                place += 1
-            else:
-                if best is None or len(rule) > best[0]:
-                    best = (len(rule), licence, stop, place)
-        if best:
-            found.append((best[1], start, best[2], best[0]))
-        at = best[3] if best else at + 1
-    return found
+        licence, places = max(((licence, follow(marks, at, rule)) for licence, rule in RULES), key=lambda x: len(x[1]))
+        if not places and mark.name.startswith("names:"):
+            licence, places = mark.name[6:], [at]
+        if places:
+            used.update(places)
+            found.append((licence, mark, marks[places[-1]], len(places)))
+    # beside a licence, reserved rights only belong to the copyright line
+    granted = {number for licence, a, b, _ in found if licence != RESERVED
+               for number in range(a.first - GAP - 1, b.last + GAP + 2)}
+    return [(licence, a.start, b.end, n) for licence, a, b, n in found if licence != RESERVED or a.first not in granted]
 
 
 def licence_matches(docs: DataFrame) -> DataFrame:
@@ -177,7 +199,7 @@ def licence_matches(docs: DataFrame) -> DataFrame:
     for each place.  Repeated rows repeat their matches.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_sentences()
+        known = Known()
         names = ["doc_id", "licence", "first_byte", "end_byte", "n_sentences"]
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
