@@ -206,6 +206,29 @@ def test_licence_notices_as_they_are_written():
     assert "é. Released under CC BY 4.0.".encode()[first:end] == b"Released under CC BY 4.0"
 
 
+def test_licence_sentences_count_only_as_a_whole():
+    known = licenses.Known()
+    gnu = """This {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2}General Public License as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of"""
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+    for text, want in [
+        (gnu.format("program", ";", "", ";", 2), [("GPL-2.0-or-later", 2)]),
+        (gnu.format("program", ":", "", ",", 3), [("GPL-3.0-or-later", 2)]),
+        (gnu.format("library", ";", "Lesser ", ";", 2.1), [("LGPL-2.1-or-later", 2)]),
+        (gnu.format("program", ":", "Affero ", ",", 3), [("AGPL-3.0-or-later", 2)]),
+        ("This program is free software. It costs nothing.", []),
+        (mpl + "2.0. If a copy", [("MPL-2.0", 1)]),
+        (mpl + "1.1.\n\n2.0\n\n", []),
+        ("Changes\n\n2.0\n\nNew colours.\n\n1.0\n\n0\n", []),  # a changelog made up for the test
+    ]:
+        assert [(m[0], m[3]) for m in licenses.licences(text.encode(), known)] == want
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rng = random.Random(7)
     rows = [(f"r{i}", rng.choice(["response", "revisit", "revisit"]), rng.choice(["http://A.org/x/", "https://www.a.org/x#t"]),

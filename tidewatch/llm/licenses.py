@@ -75,14 +75,20 @@ SENTENCES = {
                  "promote products derived from this software without specific prior written permission.",
     "apache-use": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "gnu-warranty": "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-free": "This is free and unencumbered software released into the public domain.",
     "rights-reserved": "All rights reserved.",
 }
+#: GNU licences whose notices differ only in the licence's name and version.
+GNU = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"),
+       "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+for _licence, (_kind, _version) in GNU.items():
+    _grant = (f"you can redistribute it and/or modify it under the terms of the GNU {_kind}General Public License as "
+              "published by the Free Software Foundation, ")
+    SENTENCES[f"{_licence}-only"] = f"{_grant}version {_version} of the License."
+    SENTENCES[f"{_licence}-or-later"] = (f"{_grant}either version {_version} of the License, or (at your option) any "
+                                         "later version.")
 #: (licence, ordered sentences); where one rule's sentences begin another's, the longer match counts.
 #: A notice that names a licence is a sentence "names:" with its identifier.
 RULES = [
@@ -93,8 +99,8 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["names:Apache-2.0", "apache-use", "apache-copy"]),
     ("Apache-2.0", ["names:Apache-2.0", "apache-use"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    *((f"{licence}-{reach}", [f"{licence}-{reach}", *warranty])
+      for licence in GNU for reach in ("only", "or-later") for warranty in (["gnu-warranty"], [])),
     ("MPL-2.0", ["mpl-terms"]),
     ("Unlicense", ["unlicense-free"]),
     (RESERVED, ["rights-reserved"]),
