@@ -172,6 +172,18 @@ def test_classifiers_on_held_out_documents(spark, sf001):
     assert right.first()[0] >= 0.97
 
 
+def test_every_language_is_learned_from(spark):
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), F.expr(
+        "case when id % 15000 = 7 then 'rare' when id % 100 = 1 then 'some' when id % 3 = 0 then 'a' else 'b' end").alias("lang"))
+    got = {r.lang: r["count"] for r in language.sample_of_languages(docs, 400).groupBy("lang").count().collect()}
+    assert got["rare"] == 2 and got["some"] == 25 and got["b"] > got["a"] > 25 and sum(got.values()) == 400
+    by_hash = docs.where("lang in ('a', 'b')").orderBy(F.xxhash64("doc_id")).limit(400)
+    assert not by_hash.exceptAll(language.sample_of_languages(docs.where("lang in ('a', 'b')"), 400)).count()
+    assert language.sample_of_languages(docs, 2).select("lang").distinct().count() == 4
+    texts = docs.where("doc_id < 9000").withColumn("text", F.when(F.col("doc_id") == 7, "zzz zz").otherwise("some words"))
+    assert "rare" in language.learn_languages(texts, 40).languages
+
+
 def test_licence_rules():
     known = licenses.Known()
     s = licenses.SENTENCES

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .text import is_held_out, raw_text
@@ -154,11 +154,31 @@ class ByteTagger:
         return np.where(sizes > 0, sums / np.maximum(sizes, 1), 1 / len(self.languages))
 
 
+def sample_of_languages(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """At most ``sample_rows`` of the rows (doc_id, lang), by a hash of doc_id, with some of every language.
+
+    A quarter of the sample is set aside in equal shares, so that rare languages
+    are in it too; there is a row of each even where they are more than
+    ``sample_rows``.
+    """
+    keyed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    sizes = keyed.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("lowest")).collect()
+    share = max(1, sample_rows // (4 * max(1, len(sizes))))
+    known = labelled.sparkSession.createDataFrame(sizes, "lang string, n long, lowest long")
+    # hashes are spread evenly, so about twice the share of each language is ranked, not all of it
+    few = keyed.join(F.broadcast(known), "lang").where(
+        (F.col("place") == F.col("lowest")) | ((F.col("place") / 2.0 ** 64 + 0.5) * F.col("n") < 2 * share + 50))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    shares = few.select("doc_id", "lang", "place", (nth > share).alias("more")).where("not more")
+    others = keyed.orderBy("place", "doc_id", "lang").limit(sample_rows).withColumn("more", F.lit(True))
+    return (shares.union(others).groupBy("doc_id", "lang", "place").agg(F.min("more").alias("more"))
+            .orderBy("more", "place", "doc_id", "lang").limit(max(sample_rows, len(sizes))).select("doc_id", "lang"))
+
+
 def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteTagger:
-    """Train on windows from at most ``sample_rows`` documents with a language, outside the held-out fold."""
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("text") != "")
-                         & ~is_held_out(5, 0))
-              .select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(sample_rows))
+    """Train on windows from a sample of the documents with a language, outside the held-out fold."""
+    chosen = sample_of_languages(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("text") != "")
+                                            & ~is_held_out(5, 0)), sample_rows)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
