@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, exact_dedup, language, licenses, mixture, ngram_join, quality, tokens, toxicity
+from . import (decontamination, exact_dedup, language, licenses, line_dedup, mixture, ngram_join, quality, tokens,
+               toxicity)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -54,3 +55,8 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is toxic, learned from labelled documents."""
     return toxicity.toxicity_scores(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def line_digests(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document once lines that an earlier document holds are gone."""
+    return line_dedup.line_digests(_table(spark, base, "documents"))
