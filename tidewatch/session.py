@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -23,10 +24,15 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_MEMORY = "12g"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewatch",
                   extra: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_MEMORY  # the tasks run in this process, too
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
@@ -36,6 +42,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def keep_keys_together(spark: SparkSession) -> None:
+    """Make Spark shuffle after a union even if its inputs are partitioned alike.
+
+    Spark 4.1 leaves that shuffle out, but adaptive execution may merge the
+    partitions of each input in its own way: rows of one key then lie in two
+    tasks, and groups, joins and ordered folds over them come out wrong.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, published tables and stream state.
 
@@ -44,6 +60,7 @@ def work_dir(spark: SparkSession) -> str:
     a cluster session without it is an error, because a machine-local folder
     would not survive the loss of an executor.
     """
+    keep_keys_together(spark)
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         _ensure_sc_checkpoint(spark, conf_dir)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import keep_keys_together
+
 S, D, I, L, DT, TS = (T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(),
                       T.DateType(), T.TimestampType())
 
@@ -135,6 +137,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str):
+        keep_keys_together(spark)
         self.spark = spark
         self.base = base
 
