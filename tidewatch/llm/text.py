@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -93,3 +94,29 @@ def map_batches(df: DataFrame, function: Callable[..., dict], schema: str | Stru
 def is_held_out(parts: int, remainder: int) -> Column:
     """True for the fold of documents whose crc32 of doc_id's decimal text leaves ``remainder`` modulo ``parts``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder, F.lit(False))
+
+
+def joined_hashes(rows: DataFrame, key: str, order: str, text: str, separator: str, name: str) -> DataFrame:
+    """(key, name): SHA-256 in hex of each key's texts in order with ``separator`` between them.
+
+    The texts pass through in sorted batches and are never held together.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, current, sha, kind = True, None, None, None
+        for batch in batches:
+            kind, keys, digests = batch.column(0).type, [], []
+            for own, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if first or own != current:
+                    if not first:
+                        keys.append(current)
+                        digests.append(sha.hexdigest())
+                    first, current, sha = False, own, hashlib.sha256()
+                else:
+                    sha.update(separator.encode())
+                sha.update(body)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(digests, pa.string())], names=[key, name])
+        if not first:
+            yield pa.RecordBatch.from_arrays([pa.array([current], kind), pa.array([sha.hexdigest()])], names=[key, name])
+
+    sorted_rows = rows.repartition(key).sortWithinPartitions(key, order).select(key, raw_text(text))
+    return sorted_rows.mapInArrow(run, StructType([rows.schema[key]]).add(name, "string"))
