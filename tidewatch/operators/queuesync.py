@@ -60,6 +60,13 @@ def queue_normalize(batches: DataFrame) -> DataFrame:
                     text("driver_3").alias("driver_3"), text("recommended_action").alias("recommended_action")))
 
 
+def as_export(scored: DataFrame, scored_at: Column, batch_id: int = 1) -> DataFrame:
+    """Scored shipments as one export in the form of ``queue_batches``, all cells as text."""
+    texts = [F.col(c).cast("string").alias(c) for c in ["shipment_id", *SCORING_FIELDS]]
+    return scored.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(1).alias("row_no"),
+                         scored_at.alias("scored_at"), *texts)
+
+
 def export_errors(batches: DataFrame) -> DataFrame:
     """Exports in which no row has a shipment id (the side output of normalisation)."""
     sid = F.trim(F.col("shipment_id"))

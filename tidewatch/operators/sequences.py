@@ -5,17 +5,21 @@ streams them through a Python fold in Arrow batches, carrying the fold state
 across batch boundaries: memory stays one batch whatever the key size.
 ``previous_in_order`` finds each row's predecessor inside its key with
 windows over bounded (key, block) groups, so a hot key is spread over many
-tasks.
+tasks.  ``fold_split`` does the same for folds whose state can only take a few
+courses.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 def fold_sorted(df: DataFrame, keys: list[str], order: list[str], step: Callable, init: Callable,
                 schema: str, finish: Callable | None = None) -> DataFrame:
@@ -54,6 +58,96 @@ def fold_sorted(df: DataFrame, keys: list[str], order: list[str], step: Callable
     return clustered.mapInPandas(run, schema)
 
 
+def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, dict, bool]]:
+    """(key, row, is the key's first row here) of sorted rows, None first of all for each new batch."""
+    current = object()
+    for pdf in batches:
+        yield None
+        pdf = pdf.astype(object).where(pdf.notna(), None)
+        for row in pdf.to_dict("records"):
+            key = tuple(row[c] for c in keys)
+            yield key, row, key != current
+            current = key
+
+
+def fold_split(df: DataFrame, keys: list[str], order: list[str], step: Callable, init: Callable, schema: str,
+               courses: Callable, course: Callable, merge: Callable, finish: Callable | None = None) -> DataFrame:
+    """``fold_sorted`` for keys of any size: a busy key is spread over as many tasks as its rows need.
+
+    Rows are sorted by range, so a key may go on from one task to the next.
+    What the rows of one task do to such a key depends on the state before them
+    only by its ``course(state)``, one of a few values: ``courses()`` maps each
+    of them to a blank starting state.  Each task first folds its part of such
+    keys from every blank state; ``merge(state, outcome)`` then carries the true
+    state from part to part (one row a part, on the driver), and a second pass
+    folds all rows from the true states.
+    """
+    names = [f.split(" ")[0] for f in _fields(schema)]
+    work_dir(df.sparkSession)  # a reliable checkpoint keeps the parts as they are for both passes
+    parts = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+             .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    key = F.struct(*keys)
+    ends = parts.groupBy("_part").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    split = (ends.select("_part", F.explode(F.array_distinct(F.array("low", "high"))).alias("key")).groupBy("key")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_part").alias("_opens")).where("_n > 1")
+             .select("_opens", *[F.col("key")[k].alias(f"_key_{k}") for k in keys]))
+
+    def outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
+        for run in _runs(batches, keys):
+            if run is not None:
+                own, row, new = run
+                if new:
+                    opens = row["_part"] == row["_opens"]
+                    found.append((row["_part"], own, {"init": init(own)} if opens else courses()))
+                states = found[-1][2]
+                for name, state in states.items():
+                    states[name] = step(state, row)[0]
+        yield pd.DataFrame({"part": [p for p, _, _ in found], "found": [pickle.dumps(x) for x in found]})
+
+    # at most two keys a part go on elsewhere
+    busy = parts.join(F.broadcast(split), [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    begin, goes_on, last = {}, set(), {}
+    for row in sorted(busy.mapInPandas(outcomes, "part int, found binary").collect(), key=lambda r: r.part):
+        part, own, states = pickle.loads(row.found)
+        if own in last:
+            before, state = last[own]
+            begin[part, own] = state
+            goes_on.add((before, own))
+            state = merge(state, states[course(state)])
+        else:
+            state = states["init"]
+        last[own] = part, state
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, part, out = None, None, None, []
+
+        def close() -> None:
+            if current is not None and finish is not None and (part, current) not in goes_on:
+                made = finish(current, state)
+                if made is not None:
+                    out.append(made)
+
+        for item in _runs(batches, keys):
+            if item is None:
+                if out:
+                    yield pd.DataFrame(out, columns=names)
+                    out.clear()
+                continue
+            own, row, new = item
+            if new:
+                close()
+                current, part = own, row["_part"]
+                state = begin[part, own] if (part, own) in begin else init(own)
+            state, emitted = step(state, row)
+            if emitted is not None:
+                out.append(emitted)
+        close()
+        yield pd.DataFrame(out, columns=names)
+
+    return parts.mapInPandas(run, schema)
+
+
 def _fields(schema: str) -> list[str]:
     depth, cur, parts = 0, "", []
     for ch in schema:

@@ -1,136 +1,138 @@
-"""Write jobs of the operational service: queue sync, request replay, incident
-opening and risk-queue export.  Each publishes a new snapshot version of the
-table it changes (readers switch in one step) and appends hash-chained rows
-to the audit log folder of the run."""
+"""Write jobs of the operational service: queue sync, request replay and incident changes.
+
+Each publishes a new version of the table it changes, which readers see in one
+step, and appends hash-chained rows to the audit log (``auditlog``).  ``root`` is
+the folder of the service's own tables; requests that were turned down are kept
+there with their reason.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.common import iso_utc_text
+from ..functions.common import DEFAULT_AS_OF, as_of_ts, iso_utc_text
 from ..operators import actions as AC
 from ..operators import incidents as I
 from ..operators import queuesync as QS
-from ..operators.audit import GENESIS, _hash_step
-from ..operators.sequences import fold_sorted
+from ..operators import scoring as R
 from ..sources.tables import Tables
 from . import publish as PB
+from .auditlog import append_rows, dealt
 
-AUDIT_COLUMNS = ["id", "store_id", "actor", "actor_role", "action", "entity_type", "entity_id", "payload_json",
-                 "previous_state_json", "new_state_json", "reason", "request_id", "prev_hash", "event_hash",
-                 "created_at"]
-
+#: Audit stores over which requests are dealt; more of them let a larger log be hashed by more tasks.
+STORES = 64
 
-def chain_audit_rows(spark: SparkSession, rows: DataFrame, heads: dict[str, str]) -> DataFrame:
-    """Give new audit rows (all AUDIT_COLUMNS but the hashes) their prev/event hashes,
-    continuing each store's chain from ``heads[store]`` (GENESIS for a new store)."""
-    def init(key):
-        return heads.get(key[0], GENESIS)
 
-    hashed = fold_sorted(rows, ["store_id"], ["id"], _hash_step, init,
-                         "id bigint, store_id string, expected_prev_hash string, expected_hash string")
-    return (rows.join(hashed.select("id", F.col("expected_prev_hash").alias("prev_hash"),
-                                    F.col("expected_hash").alias("event_hash")), "id")
-            .select(*AUDIT_COLUMNS))
+def _event(store: Column | str, action: Column | str, entity: tuple[str, Column | str], actor: Column | str, role: Column | str,
+           payload: Column, previous: Column, new: Column, reason: str, request: Column | str, at: Column) -> list[Column]:
+    """The columns of an audit row but for id and hashes.  Plain strings are values."""
+    values = {"store_id": store, "action": action, "entity_type": entity[0], "entity_id": entity[1], "actor": actor,
+              "actor_role": role, "payload_json": payload, "previous_state_json": previous, "new_state_json": new,
+              "reason": reason, "request_id": request, "created_at": at}
+    return [(F.lit(v) if isinstance(v, str) else v).alias(k) for k, v in values.items()]
 
 
-def _heads(log: DataFrame) -> dict[str, str]:
-    """Newest event hash per store (one small row per store)."""
-    rows = (log.where(F.length("event_hash") == 64).groupBy("store_id")
-            .agg(F.max_by("event_hash", "id").alias("h")).collect())
-    return {r.store_id: r.h for r in rows}
-
+def _sync(spark: SparkSession, t: Tables, root: str, batches: DataFrame, batch_id: int | None, store: str) -> DataFrame:
+    """Merge one export into the operator queue, publish it and log the counts."""
+    synced = QS.queue_sync(t.service_queue, QS.queue_normalize(batches), batch_id)
+    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": synced})
+    counts = QS.queue_sync_counts(t.service_queue, batches, batch_id)
+    done = counts.select(
+        F.lit(1).alias("_order"),
+        *_event(store, "queue_sync", ("queue", "bulk"), "pipeline", "system",
+                F.to_json(F.struct(*[c for c in counts.columns if c != "batch_id"])), F.lit("{}"), F.to_json(F.struct("rows")),
+                "daily scoring sync", F.concat(F.lit("sync-"), F.col("batch_id").cast("string")), iso_utc_text(F.now())))
+    append_rows(spark, f"{root}/audit", t.activity_log, done, ["_order"])
+    return PB.read_published(spark, f"{root}/service_queue", "service_queue")
 
-def _append_audit(spark: SparkSession, root: str, base: str, rows: DataFrame) -> DataFrame:
-    log = Tables(spark, base).activity_log
-    start = log.agg(F.max("id")).first()[0] or 0
-    rows = rows.withColumn("id", F.col("_seq") + F.lit(start)).drop("_seq")
-    chained = chain_audit_rows(spark, rows, _heads(log))
-    chained.write.mode("append").parquet(f"{root}/audit_rows")
-    return chained
 
+def sync_export(spark: SparkSession, base: str, root: str, batch_id: int | None = None,
+                store: str = "store-pipeline") -> DataFrame:
+    """Merge an export of ``queue_batches``, the newest one by default, into the operator queue and return it."""
+    t = Tables(spark, base)
+    return _sync(spark, t, root, t.raw("queue_batches"), batch_id, store)
 
-def _audit_row(seq, store, actor, role, action, etype, eid, payload, prev, new, reason, request_id, created):
-    return (seq, store, actor, role, action, etype, eid, json.dumps(payload, sort_keys=True), json.dumps(prev),
-            json.dumps(new), reason, request_id, created)
 
+def sync_risk_queue(spark: SparkSession, base: str, root: str, mart: DataFrame, top: int = 50, as_of: str | None = None,
+                    store: str = "store-pipeline") -> DataFrame:
+    """Score the newest ship date, write its risk queue as a CSV export and bring the operator queue in line with it.
 
-_AUDIT_INPUT = ("_seq bigint, store_id string, actor string, actor_role string, action string, entity_type string, "
-                "entity_id string, payload_json string, previous_state_json string, new_state_json string, "
-                "reason string, request_id string, created_at string")
+    An empty export raises an error before anything is published."""
+    out = f"{root}/exports/{uuid.uuid4().hex}"
+    # at most ``top`` rows
+    R.risk_queue(mart, top).coalesce(1).write.option("header", True).csv(out)
+    export = spark.read.schema(", ".join(f"{c} string" for c in R.RISK_QUEUE_COLUMNS)).option("header", True).csv(out)
+    return _sync(spark, Tables(spark, base), root, QS.as_export(export, as_of_ts(as_of or DEFAULT_AS_OF)), None, store)
 
 
-def sync_export(spark: SparkSession, base: str, root: str, batch_id: int | None = None,
-                store_id: str = "store-pipeline") -> DataFrame:
-    """Merge one export into the queue, publish the snapshot and append one queue_sync audit row."""
+def replay_actions(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Apply the operators' requests in time order: (the new queue, the audit rows of the applied ones)."""
     t = Tables(spark, base)
-    norm = QS.queue_normalize(t.raw("queue_batches"))
-    export = QS.pick_export(norm, batch_id).first()
-    if export is None or export.batch_id is None:
-        raise QS.ExportError("queue export has no valid shipment_id")
-    synced = QS.queue_sync(t.service_queue, norm, export.batch_id)
-    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": synced})
-    c = QS.queue_sync_counts(t.service_queue, t.raw("queue_batches"), export.batch_id).first()
-    now = dt.datetime.now(dt.timezone.utc).isoformat()
-    row = _audit_row(1, store_id, "pipeline", "system", "queue_sync", "queue", "bulk",
-                     {"added_count": c.added, "duplicate_rows_dropped": c.duplicate_rows_dropped,
-                      "pruned_count": c.pruned, "retained_count": c.retained, "rows": c.rows},
-                     {}, {"queue_size": c.rows, "rows": c.rows}, "daily scoring sync", f"sync-{export.batch_id}", now)
-    _append_audit(spark, root, base, spark.createDataFrame([row], _AUDIT_INPUT))
-    return PB.read_published(spark, f"{root}/service_queue", "service_queue")
-
-
-def replay_actions(spark: SparkSession, base: str, root: str, store_id: str = "store-actions") -> DataFrame:
-    """Apply operator requests: publish the new queue, write rejected requests with
-    their reason, append one audit row per applied request."""
+    outcomes = AC.action_replay_outcomes(t.queue_actions, t.service_queue).checkpoint()
+    state = AC.action_replay(t.queue_actions, t.service_queue).drop("applied", "rejected")
+    queue = t.service_queue.drop(*[c for c in state.columns if c != "shipment_id"]).join(state, "shipment_id")
+    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": queue})
+    outcomes.where("outcome <> 'updated'").select("action_id", "request_id", "shipment_id", F.col("outcome").alias("reason")) \
+        .write.mode("append").parquet(f"{root}/rejected_actions")
+    applied = outcomes.where("outcome = 'updated'").select(
+        "requested_at", "action_id",
+        *_event(dealt(F.col("shipment_id"), "actions", STORES), "queue_update", ("shipment", F.col("shipment_id")), F.col("actor"),
+                F.col("actor_role"), F.col("payload_json"), F.col("previous_state_json"), F.col("new_state_json"),
+                "operator action", F.col("request_id"), F.col("requested_at")))
+    rows = append_rows(spark, f"{root}/audit", t.activity_log, applied.withColumn(
+        "_at", F.col("requested_at").cast("timestamp")), ["_at", "action_id"])
+    return PB.read_published(spark, f"{root}/service_queue", "service_queue"), rows
+
+
+def upsert_incidents(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Create and change incidents as operators request it, and return the published incident table."""
     t = Tables(spark, base)
-    state = AC.action_replay(t.queue_actions, t.service_queue)
-    outcome = AC.action_replay_outcomes(t.queue_actions, t.service_queue).join(
-        t.queue_actions.select("action_id", "request_id"), "action_id")
-    q = t.service_queue.drop("status", "owner", "note", "eta_action_at", "updated_at").join(
-        state.drop("applied", "rejected"), "shipment_id")
-    PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": q})
-    outcome.where(F.col("outcome") != "updated").write.mode("append").parquet(f"{root}/rejected")
-    applied = (outcome.where(F.col("outcome") == "updated")
-               .join(t.queue_actions.select("action_id", "actor", "actor_role", "owner", "note", "requested_at"),
-                     "action_id"))
-    rows = applied.select(
-        F.col("action_id").alias("_seq"), F.lit(store_id).alias("store_id"), "actor", "actor_role",
-        F.lit("queue_update").alias("action"), F.lit("queue").alias("entity_type"),
-        F.trim("shipment_id").alias("entity_id"),
-        F.to_json(F.struct(F.col("new_status").alias("status"), F.col("owner"), F.col("note"))).alias("payload_json"),
-        F.lit("{}").alias("previous_state_json"),
-        F.to_json(F.struct(F.col("new_status").alias("status"))).alias("new_state_json"),
-        F.lit("operator update").alias("reason"), "request_id", iso_utc_text(F.col("requested_at")).alias("created_at"))
-    _append_audit(spark, root, base, rows)
-    return PB.read_published(spark, f"{root}/service_queue", "service_queue")
+    judged = I.judged_incident_requests(t.raw("incident_requests")).checkpoint()
+    PB.publish_tables(spark, f"{root}/incidents", {"incidents": I.incident_upsert(t.incidents, judged)})
+    judged.where("rejected is not null").write.mode("append").parquet(f"{root}/rejected_incident_requests")
+    # a request opens an incident if it is the first one to an id that the table lacks
+    opened = (judged.where("rejected is null").groupBy("incident_id")
+              .agg(F.min_by("request_no", F.struct("requested_at", "request_no")).alias("request_no"))
+              .join(t.incidents, "incident_id", "left_anti").withColumn("_opens", F.lit(True)))
+    applied = judged.where("rejected is null").join(opened, ["incident_id", "request_no"], "left")
+    fields = F.to_json(F.struct(*I.REQUEST_FIELDS))
+    append_rows(spark, f"{root}/audit", t.activity_log, applied.select(
+        "requested_at", "request_no",
+        *_event(dealt(F.col("request_id"), "incidents", STORES),
+                F.when(F.col("_opens"), "incident_create").otherwise("incident_update"), ("incident", F.col("incident_id")),
+                F.col("actor"), F.col("actor_role"), fields, F.lit("{}"), fields, "operator request", F.col("request_id"),
+                iso_utc_text(F.col("requested_at")))), ["requested_at", "request_no"])
+    return PB.read_published(spark, f"{root}/incidents", "incidents")
 
 
 def open_incidents(spark: SparkSession, base: str, root: str, as_of: str | None = None,
-                   store_id: str = "store-incidents") -> DataFrame:
-    """Open or reuse incidents for firing rules, validate, publish the table and audit each change."""
+                   store: str = "store-incidents") -> DataFrame:
+    """Open or reuse incidents for firing rules, validate them, publish the table and log each change."""
     t = Tables(spark, base)
     merged = I.incident_auto_open(t.incidents, t.service_queue, as_of)
     touched = merged.where(F.col("deduplicated").isNotNull())
     bad = I.incident_validate(touched.withColumn("closed_at", F.lit(None).cast("timestamp"))).where(~F.col("valid"))
-    if bad.limit(1).count() > 0:
+    if not bad.isEmpty():
         raise ValueError("incident rows outside the severity/status domains")
-    full = merged.join(t.incidents.select("incident_id", "title", "description", "owner", "closed_at"),
-                       "incident_id", "left")
+    full = merged.join(t.incidents.select("incident_id", "title", "description", "owner", "closed_at"), "incident_id", "left")
     PB.publish_tables(spark, f"{root}/incidents", {"incidents": full})
-    rows = touched.select(
-        # one row per firing rule (at most four): a bounded window
-        F.row_number().over(Window.orderBy("incident_id")).cast("bigint").alias("_seq"),
-        F.lit(store_id).alias("store_id"), F.lit("pipeline").alias("actor"), F.lit("system").alias("actor_role"),
-        F.when(F.col("deduplicated"), "incident_update").otherwise("incident_create").alias("action"),
-        F.lit("incident").alias("entity_type"), F.col("incident_id").alias("entity_id"),
-        F.to_json(F.struct("severity", "source_rule")).alias("payload_json"), F.lit("{}").alias("previous_state_json"),
-        F.to_json(F.struct("status")).alias("new_state_json"), F.lit("incident rule").alias("reason"),
-        F.concat(F.lit("inc-"), F.col("incident_id")).alias("request_id"),
-        iso_utc_text(F.col("updated_at")).alias("created_at"))
-    _append_audit(spark, root, base, rows)
+    append_rows(spark, f"{root}/audit", t.activity_log, touched.select(
+        F.col("incident_id").alias("_order"),
+        *_event(store, F.when(F.col("deduplicated"), "incident_update").otherwise("incident_create"),
+                ("incident", F.col("incident_id")), "pipeline", "system", F.to_json(F.struct("severity", "source_rule")),
+                F.lit("{}"), F.to_json(F.struct("status")), "incident rule", F.concat(F.lit("inc-"), "incident_id"),
+                iso_utc_text(F.col("updated_at")))), ["_order"])
     return PB.read_published(spark, f"{root}/incidents", "incidents")
+
+
+def log_run(spark: SparkSession, root: str, log: DataFrame, run_id: str, status: str, steps: int) -> DataFrame:
+    """Append the outcome of a pipeline run to the audit log."""
+    payload = json.dumps({"run_id": run_id, "status": status, "step_count": steps})
+    row = spark.range(1).select("id", *_event(
+        "store-pipeline", "pipeline_run", ("pipeline", run_id), "pipeline", "system", F.lit(payload), F.lit("{}"), F.lit(payload),
+        "pipeline run", run_id, iso_utc_text(F.now()))).withColumnRenamed("id", "_order")
+    return append_rows(spark, f"{root}/audit", log, row, ["_order"])

@@ -43,11 +43,34 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    fs, p = _fs(spark, f"{root}/commits")
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear with its text in one step; False if another run's file already stands there."""
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{target.getParent()}/.{uuid.uuid4().hex}.tmp")
+    _write_text(spark, draft.toString(), text)
+    jvm = spark.sparkContext._jvm
+    plain = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), plain)
+    except Exception:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise
+    return True
+
+
+def numbered_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the commits or marks in a folder, oldest first."""
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+        return []
+    return sorted(name for st in fs.listStatus(p) if (name := st.getPath().getName()).isdigit())
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    names = numbered_files(spark, f"{root}/commits")
     return _read_text(spark, f"{root}/commits/{names[-1]}") if names else None
 
 
@@ -147,10 +170,7 @@ def record_mark(spark: SparkSession, folder: str, value: str) -> None:
 
 
 def last_mark(spark: SparkSession, folder: str) -> str | None:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+    names = numbered_files(spark, folder)
     return _read_text(spark, f"{folder}/{names[-1]}") if names else None
 
 

@@ -59,6 +59,9 @@ OPS_SCHEMAS: dict[str, T.StructType] = {
     "incidents": _schema(("incident_id", S), ("title", S), ("severity", S), ("description", S),
                          ("status", S), ("owner", S), ("source_rule", S), ("opened_at", TS),
                          ("updated_at", TS), ("closed_at", TS)),
+    "incident_requests": _schema(("request_no", L), ("request_id", S), ("actor", S), ("actor_role", S),
+                                 ("incident_id", S), ("title", S), ("severity", S), ("description", S), ("status", S),
+                                 ("owner", S), ("source_rule", S), ("requested_at", TS)),
 }
 
 SCHEMAS = {**RAW_SCHEMAS, **OPS_SCHEMAS}
@@ -71,7 +74,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "carriers": ["carrier_id"], "customer_orders": ["order_id"], "shipments": ["shipment_id"],
     "delay_events": ["event_id"], "queue_batches": ["batch_id", "row_no"],
     "service_queue": ["shipment_id"], "queue_actions": ["action_id"], "activity_log": ["id"],
-    "incidents": ["incident_id"],
+    "incidents": ["incident_id"], "incident_requests": ["request_no"],
 }
 
 
