@@ -1,9 +1,12 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.plans import daily
 from tidewatch.plans import publish as PB
 from tidewatch.plans import queries as P
+from tidewatch.plans.auditlog import appended_rows
 
 
 def test_mart_publish_counts_and_atomic_switch(spark, sf0001, tmp_path):
@@ -42,11 +45,41 @@ def test_daily_run_stops_on_failed_gate_and_resumes(spark, sf0001, tmp_path):
     rows = daily.daily_run(spark, sf0001, root).collect()
     assert [r.step for r in rows] == daily.STEPS
     assert [r.ordinal for r in rows] == list(range(1, 9))
-    gate = P.quality_gate_report(spark, sf0001).first().overall
-    if gate == "fail":
-        assert rows[2].status == "failed" and all(r.status == "skipped" for r in rows[3:])
+    # the tables have orphans, so the gate fails
+    assert [r.status for r in rows] == ["success", "success", "failed", *["skipped"] * 4, "success"]
     again = daily.daily_run(spark, sf0001, root).collect()
     assert [(r.step, r.status) for r in again] == [(r.step, r.status) for r in rows]
+    history = spark.read.parquet(f"{root}/run_history").collect()
+    logged = appended_rows(spark, f"{root}/audit").collect()
+    assert [r.status for r in history] == ["failed"] * 2
+    assert {r.run_id for r in history} == {r.entity_id for r in logged} and len({r.id for r in logged}) == 2
+
+
+def test_daily_run_records_an_error(spark, sf0001, tmp_path, monkeypatch):
+    def broken(*args):
+        raise OSError("disk gone")
+
+    monkeypatch.setattr(daily.q, "build_mart_tables", broken)
+    rows = daily.daily_run(spark, sf0001, str(tmp_path)).collect()
+    assert [r.status for r in rows] == ["success", "failed", *["skipped"] * 5, "success"]
+    assert "disk gone" in spark.read.parquet(f"{tmp_path}/run_history").first().detail
+
+
+def test_lock_of_a_live_run_holds_and_that_of_a_dead_one_is_taken_over(spark, tmp_path):
+    root = str(tmp_path)
+    with PB.RunLock(spark, root, "first", stale=2):
+        time.sleep(3)  # renewed all the while
+        with pytest.raises(RuntimeError, match="first"):
+            PB.RunLock(spark, root, "second", stale=2).__enter__()
+    with PB.RunLock(spark, root, "third"):  # released, so free at once
+        pass
+    dead = PB.RunLock(spark, root, "dead", stale=1)
+    dead.__enter__()
+    dead.ended.set()  # as if its process had died
+    time.sleep(1.5)
+    with PB.RunLock(spark, root, "heir", stale=1):
+        with pytest.raises(RuntimeError, match="heir"):
+            PB.RunLock(spark, root, "late", stale=60).__enter__()
 
 
 def test_daily_run_all_steps(spark, sf001, tmp_path):

@@ -212,3 +212,17 @@ def queue_sync_replay(queue: DataFrame, normalized: DataFrame, upto: int | None
         F.when(keep, F.col("_q_eta_action_at")).otherwise(F.lit("")).alias("eta_action_at"),
         F.when(keep, F.col("_q_created_at")).otherwise(iso_utc_text(F.col("_start_at"))).alias("created_at"),
         iso_utc_text(F.col("_last_at")).alias("updated_at"))
+
+
+def sync_counts_by_export(queue: DataFrame, normalized: DataFrame) -> DataFrame:
+    """(batch_id, rows, added, retained, pruned) of every export when all are applied in order."""
+    order = export_order(normalized)
+    member = normalized.join(F.broadcast(order.select("batch_id", "ordinal")), "batch_id").select("shipment_id", "ordinal").distinct()
+    member = member.unionByName(queue.select("shipment_id", F.lit(0).alias("ordinal")))
+    before = member.select("shipment_id", (F.col("ordinal") + 1).alias("ordinal"), F.lit(1).alias("_stays"))
+    sizes = member.join(before, ["shipment_id", "ordinal"], "left").groupBy("ordinal").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_stays").alias("retained"))
+    earlier = sizes.select((F.col("ordinal") + 1).alias("ordinal"), F.col("rows").alias("_rows"))
+    return (order.join(sizes, "ordinal").join(earlier, "ordinal", "left")
+            .select("batch_id", "rows", (F.col("rows") - F.col("retained")).alias("added"), "retained",
+                    (F.coalesce("_rows", F.lit(0)) - F.col("retained")).alias("pruned")))

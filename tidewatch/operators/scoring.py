@@ -76,6 +76,21 @@ def contrib_local(contributions: DataFrame, scores: DataFrame, n: int = 120) ->
         "shipment_id", "risk_score", "contributions", "key_driver")
 
 
+def global_report(importance: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``contrib_global`` as a report: its rows and their order."""
+    return importance.select("feature", "mean_abs_contribution"), [F.col("mean_abs_contribution").desc(), F.col("feature")]
+
+
+def local_report(explained: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``contrib_local`` as a report: each shipment's three strongest features with their contributions."""
+    values = F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), F.col("contributions"))
+    rows = explained.select("shipment_id", F.round("risk_score", 6).alias("risk_score"), values.alias("_v"),
+                            top_features(F.col("contributions"), 3).alias("_top"))
+    columns = [c for i in range(3) for c in (F.col("_top")[i].alias(f"feature_{i + 1}"),
+                                             F.round(F.element_at("_v", F.col("_top")[i]), 6).alias(f"contribution_{i + 1}"))]
+    return rows.select("shipment_id", "risk_score", *columns), [F.col("risk_score").desc(), F.col("shipment_id")]
+
+
 RISK_QUEUE_COLUMNS = ["ship_date", "shipment_id", "order_id", "risk_score", "risk_band", "prediction",
                       "key_driver", "driver_2", "driver_3", "recommended_action"]
 
@@ -138,6 +153,36 @@ def screening_summary(batch: DataFrame) -> DataFrame:
         F.coalesce("first_ids", F.array().cast("array<string>")).alias("first_ids"))
 
 
+# What to do about an export, by its most severe risk band.
+CALLS = {"critical": "Assign an owner to every critical shipment now.", "high": "Review the high-risk shipments this shift.",
+         "routine": "Keep to the routine checks."}
+
+
+def batch_briefings(normalized: DataFrame) -> DataFrame:
+    """One operations summary for each export of the risk queue.
+
+    Of a shipment's rows in an export the last one counts.  Drivers are counted
+    by export and name before any are compared, so a large export costs no
+    more than its distinct drivers.
+    """
+    rows = normalized.groupBy("batch_id", "shipment_id").agg(
+        F.max_by(F.struct("risk_band", "risk_score", "key_driver"), "row_no").alias("_r")).select("batch_id", "_r.*")
+    bands = ["critical", "high", "medium", "low"]
+    sums = rows.groupBy("batch_id", "key_driver").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("score"),
+        *[F.count_if(F.lower("risk_band") == b).alias(b) for b in bands])
+    named = F.when(F.trim("key_driver") != "", F.struct((-F.col("n")).alias("n"), F.col("key_driver").alias("name")))
+    out = sums.groupBy("batch_id").agg(
+        F.sum("n").alias("total"), *[F.sum(b).alias(b) for b in bands], F.round(F.sum("score") / F.sum("n"), 3).alias("avg_score"),
+        F.transform(F.slice(F.array_sort(F.collect_list(named)), 1, 3), lambda d: d["name"]).alias("top_drivers"))
+    urgency = F.when(F.col("critical") > 0, "critical").when(F.col("high") > 0, "high").otherwise("routine")
+    call = F.element_at(F.create_map(*[F.lit(x) for pair in CALLS.items() for x in pair]), F.col("urgency"))
+    return out.withColumn("urgency", urgency).withColumn("summary", F.concat(
+        F.format_string("Export %d has %d shipments: %d critical, %d high, %d medium and %d low risk, mean score %.3f. Main drivers: ",
+                        "batch_id", "total", *bands, "avg_score"),
+        F.when(F.size("top_drivers") > 0, F.array_join("top_drivers", ", ")).otherwise("none"), F.lit(". "), call))
+
+
 def action_items(queue: DataFrame) -> DataFrame:
     """Every queue row with its priority position and an action (band default when blank)."""
     action = F.trim(F.col("recommended_action"))

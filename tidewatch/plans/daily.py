@@ -2,8 +2,10 @@
 
 Each step's output is published under the run folder keyed by a fingerprint
 of the input files, so a restarted run on the same input skips the steps
-that already completed.  Only one run holds the folder at a time.  A failing
-quality gate stops the run: later steps are reported as skipped.
+that already completed.  Only one run holds the folder at a time; the lock of a
+dead run is taken over.  A failing quality gate, or an error in any step, stops
+the run: later steps are skipped.  The last step always runs and records how the
+run ended in the run history and the audit log.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
@@ -22,6 +24,7 @@ from ..operators import quality as Q
 from ..operators import queuesync as QS
 from ..sources import tables as src
 from ..sources.tables import RAW_SCHEMAS, OPS_SCHEMAS, Tables
+from . import jobs as J
 from . import publish as PB
 from . import queries as q
 
@@ -52,27 +55,40 @@ def daily_run(spark: SparkSession, base: str, root: str, rounds: int = MD.DEFAUL
     run_root = f"{root}/runs/{fp}"
     run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     results: list[tuple[str, int, str, int | None]] = []
+    errors: dict[str, str] = {}
     with PB.RunLock(spark, root, run_id):
         stopped = False
-        for i, step in enumerate(STEPS, start=1):
-            if stopped:
-                results.append((step, i, "skipped", None))
-                continue
-            prior = _done(spark, run_root, step)
-            if prior is not None and step != "status":
-                results.append((step, i, "success", prior[0]))
+        for i, step in enumerate(STEPS[:-1], start=1):
+            prior = None if stopped else _done(spark, run_root, step)
+            if stopped or prior is not None:
+                results.append((step, i, "skipped", None) if stopped else (step, i, "success", prior[0]))
                 continue
             # every output of this run goes to its own folder; nothing of an earlier run is replaced
             out = f"{run_root}/out/{run_id}/{step}"
-            status, rows = _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id)
-            if status == "success" and step != "status":
+            try:
+                status, rows = _run_step(spark, base, run_root, out, step, rounds, as_of)
+            except Exception as error:  # whatever a step raises ends the run in order, and is recorded
+                status, rows, errors[step] = "failed", None, f"{type(error).__name__}: {error}"[:2000]
+            if status == "success":
                 _mark(spark, run_root, step, rows, out)
             results.append((step, i, status, rows))
-            stopped = status == "failed" and stop_on_failed_gate
+            stopped = status == "failed" and (stop_on_failed_gate or step != "quality")
+        _record(spark, base, root, run_id, results, errors)
+        results.append(("status", len(STEPS), "success", 1))
     return spark.createDataFrame(results, "step string, ordinal int, status string, rows bigint")
 
 
-def _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id):
+def _record(spark: SparkSession, base: str, root: str, run_id: str, results: list[tuple], errors: dict[str, str]) -> None:
+    """Add the run to the run history and to the audit log."""
+    status = "failed" if any(r[2] == "failed" for r in results) else "success"
+    finished = dt.datetime.now(dt.timezone.utc)
+    row = (run_id, status, len(STEPS), finished, json.dumps({"steps": {r[0]: r[2] for r in results}, "errors": errors}))
+    spark.createDataFrame([row], "run_id string, status string, step_count int, finished_at timestamp, detail string") \
+        .write.mode("append").parquet(f"{root}/run_history")
+    J.log_run(spark, root, Tables(spark, base).activity_log, run_id, status, len(STEPS))
+
+
+def _run_step(spark, base, run_root, out, step, rounds, as_of):
     t = Tables(spark, base)
     if step == "load":
         counts = src.raw_table_counts(spark, base)
@@ -117,26 +133,7 @@ def _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id):
         queue_rows = MD.score_batch(mart, artifact["selected"], models, artifact["threshold"])
         queue_rows.write.parquet(f"{out}/risk_queue_export")
         export = spark.read.parquet(f"{out}/risk_queue_export")
-        # the export holds at most top-n rows: numbering them in one window is bounded
-        scored_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        batch = export.select(F.lit(1).cast("bigint").alias("batch_id"),
-                              F.row_number().over(Window.orderBy(F.col("risk_score").desc(),
-                                                                 "shipment_id")).alias("row_no"),
-                              F.lit(scored_at).alias("scored_at"), "shipment_id",
-                              F.col("ship_date").cast("string").alias("ship_date"), "order_id",
-                              F.col("risk_score").cast("string").alias("risk_score"), "risk_band",
-                              F.col("prediction").cast("string").alias("prediction"), "key_driver", "driver_2",
-                              "driver_3", "recommended_action")
-        synced = QS.queue_sync(t.service_queue, QS.queue_normalize(batch))
-        PB.publish_tables(spark, f"{run_root}/queue", {"service_queue": synced})
-        c = QS.queue_sync_counts(t.service_queue, batch).first()
-        from . import jobs as J
-        row = J._audit_row(1, "store-pipeline", "pipeline", "system", "queue_sync", "queue", "bulk",
-                           {"added_count": c.added, "duplicate_rows_dropped": c.duplicate_rows_dropped,
-                            "pruned_count": c.pruned, "retained_count": c.retained, "rows": c.rows},
-                           {}, {"queue_size": c.rows, "rows": c.rows}, "daily scoring sync", f"{run_id}-sync",
-                           dt.datetime.now(dt.timezone.utc).isoformat())
-        J._append_audit(spark, out, base, spark.createDataFrame([row], J._AUDIT_INPUT))
+        J.apply_export(spark, t, run_root, QS.as_export(export, F.now()), None, "store-pipeline")
         return "success", export.count()
     if step == "graph":
         triples = G.graph_materialize(mart, t.carriers, t.warehouses, t.customers, t.products, t.delay_events,
@@ -151,18 +148,4 @@ def _run_step(spark, base, run_root, out, step, rounds, as_of, results, run_id):
         H.payload_json(payload).write.text(f"{out}/monitoring")
         H.metric_series(payload, as_of).write.json(f"{out}/series")
         return "success", 1
-    if step == "status":
-        status = "failed" if any(r[2] == "failed" for r in results) else "success"
-        payload = json.dumps({"run_id": run_id, "status": status, "step_count": len(results)})
-        row = spark.createDataFrame([(run_id, status, len(results), dt.datetime.now(dt.timezone.utc)
-                                      .replace(tzinfo=None), payload)],
-                                    "run_id string, status string, step_count int, finished_at timestamp, "
-                                    "payload_json string")
-        row.write.mode("append").parquet(f"{run_root}/run_history")
-        audit = row.select(F.lit("pipeline").alias("actor"), F.lit("system").alias("actor_role"),
-                           F.lit("pipeline_run").alias("action"), F.lit("pipeline").alias("entity_type"),
-                           F.col("run_id").alias("entity_id"), "payload_json",
-                           F.date_format("finished_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("created_at"))
-        audit.write.mode("append").parquet(f"{run_root}/audit_rows")
-        return "success", 1
     raise ValueError(step)

@@ -9,6 +9,7 @@ there with their reason.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def _event(store: Column | str, action: Column | str, entity: tuple[str, Column
     return [(F.lit(v) if isinstance(v, str) else v).alias(k) for k, v in values.items()]
 
 
-def _sync(spark: SparkSession, t: Tables, root: str, batches: DataFrame, batch_id: int | None, store: str) -> DataFrame:
+def apply_export(spark: SparkSession, t: Tables, root: str, batches: DataFrame, batch_id: int | None, store: str) -> DataFrame:
     """Merge one export into the operator queue, publish it and log the counts."""
     synced = QS.queue_sync(t.service_queue, QS.queue_normalize(batches), batch_id)
     PB.publish_tables(spark, f"{root}/service_queue", {"service_queue": synced})
@@ -54,7 +55,7 @@ def sync_export(spark: SparkSession, base: str, root: str, batch_id: int | None
                 store: str = "store-pipeline") -> DataFrame:
     """Merge an export of ``queue_batches``, the newest one by default, into the operator queue and return it."""
     t = Tables(spark, base)
-    return _sync(spark, t, root, t.raw("queue_batches"), batch_id, store)
+    return apply_export(spark, t, root, t.raw("queue_batches"), batch_id, store)
 
 
 def sync_risk_queue(spark: SparkSession, base: str, root: str, mart: DataFrame, top: int = 50, as_of: str | None = None,
@@ -66,7 +67,7 @@ def sync_risk_queue(spark: SparkSession, base: str, root: str, mart: DataFrame,
     # at most ``top`` rows
     R.risk_queue(mart, top).coalesce(1).write.option("header", True).csv(out)
     export = spark.read.schema(", ".join(f"{c} string" for c in R.RISK_QUEUE_COLUMNS)).option("header", True).csv(out)
-    return _sync(spark, Tables(spark, base), root, QS.as_export(export, as_of_ts(as_of or DEFAULT_AS_OF)), None, store)
+    return apply_export(spark, Tables(spark, base), root, QS.as_export(export, as_of_ts(as_of or DEFAULT_AS_OF)), None, store)
 
 
 def replay_actions(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -136,3 +137,25 @@ def log_run(spark: SparkSession, root: str, log: DataFrame, run_id: str, status:
         "store-pipeline", "pipeline_run", ("pipeline", run_id), "pipeline", "system", F.lit(payload), F.lit("{}"), F.lit(payload),
         "pipeline run", run_id, iso_utc_text(F.now()))).withColumnRenamed("id", "_order")
     return append_rows(spark, f"{root}/audit", log, row, ["_order"])
+
+
+def write_reports(spark: SparkSession, root: str, reports: dict[str, tuple[DataFrame, list[Column]]]) -> DataFrame:
+    """Write each report (rows and their order) as CSV with a header, all under one new version.
+
+    Returns report, row_count and first_entry, the first column of its first
+    row, as read back.  ``read_report`` gives a report's rows in order.
+    """
+    out = uuid.uuid4().hex
+    for name, (rows, order) in reports.items():
+        # reports have a fixed number of rows at most, so one file keeps them in order
+        rows.orderBy(*order).coalesce(1).write.option("header", True).csv(f"{root}/reports/{out}/{name}")
+    PB.create_once(spark, f"{root}/reports/commits/{time.time_ns():020d}", out)
+    found = [(name, len(rows), rows[0][0] if rows else None) for name in reports
+             for rows in [read_report(spark, root, name).collect()]]
+    return spark.createDataFrame(found, "report string, row_count bigint, first_entry string")
+
+
+def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest version of a report."""
+    version = PB.last_mark(spark, f"{root}/reports/commits")
+    return spark.read.option("header", True).option("inferSchema", True).csv(f"{root}/reports/{version}/{name}")

@@ -11,12 +11,16 @@ the version folder it created.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -136,26 +140,57 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """A table that is made from input files, published once for each state of those files.
+
+    While the files stay as they are, readers get the published version and
+    scan only what they need of it.  When one of them changes, appears or goes,
+    the next reader builds the table anew.
+    """
+    place = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
+    root, state = f"{work_dir(spark)}/derived/{name}/{place}", input_fingerprint(spark, inputs)
+    version = current_version(spark, root)
+    if version is None or version.partition("-")[0] != state:
+        publish_tables(spark, root, {name: build()}, {name: partition_by} if partition_by else None,
+                       version=f"{state}-{uuid.uuid4().hex}")
+    return read_published(spark, root, name)
+
+
 class RunLock:
-    """Exclusive lock of a job folder: creating the lock file fails if it exists."""
+    """Exclusive lock of a job folder.
+
+    Locks are numbered files; the newest one counts until its run releases it.
+    A live run renews the file's time again and again.  One that hasn't been
+    renewed for ``stale`` seconds belongs to a dead run, and the next number may
+    be taken.  Of several runs that try, one gets it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, owner: str):
-        self.spark, self.path, self.owner = spark, f"{root}/LOCK", owner
+    def __init__(self, spark: SparkSession, root: str, owner: str, stale: float = 600):
+        self.spark, self.folder, self.owner, self.stale = spark, f"{root}/locks", owner, stale
+        self.ended = threading.Event()
 
     def __enter__(self):
-        fs, p = _fs(self.spark, self.path)
-        try:
-            out = fs.create(p, False)
-        except Exception as e:
-            raise RuntimeError(f"another run holds {self.path}") from e
-        out.write(bytearray(self.owner.encode("utf-8")))
-        out.close()
+        taken = numbered_files(self.spark, self.folder)
+        if taken:
+            fs, last = _fs(self.spark, f"{self.folder}/{taken[-1]}")
+            _, released = _fs(self.spark, f"{self.folder}/{taken[-1]}.released")
+            if not fs.exists(released) and time.time() - fs.getFileStatus(last).getModificationTime() / 1000 < self.stale:
+                raise RuntimeError(f"another run holds {self.folder}: {_read_text(self.spark, last.toString())}")
+        self.path = f"{self.folder}/{int(taken[-1]) + 1 if taken else 1:020d}"
+        if not create_once(self.spark, self.path, self.owner):
+            raise RuntimeError(f"another run has just taken {self.path}")
+        threading.Thread(target=self._renew, daemon=True).start()
         return self
 
+    def _renew(self) -> None:
+        fs, path = _fs(self.spark, self.path)
+        while not self.ended.wait(self.stale / 10):
+            fs.setTimes(path, int(time.time() * 1000), -1)
+
     def __exit__(self, *exc):
-        fs, p = _fs(self.spark, self.path)
-        if _read_text(self.spark, self.path) == self.owner:
-            fs.delete(p, False)
+        self.ended.set()
+        _write_text(self.spark, f"{self.path}.released", self.owner)
         return False
 
 

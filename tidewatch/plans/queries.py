@@ -19,6 +19,7 @@ from ..operators import quality as Q
 from ..operators import scoring as R
 from ..operators import queuesync as QS
 from ..operators import workqueue as W
+from . import jobs as J
 from . import publish as PB
 from ..sources import tables as src
 from ..functions.scorecard import FEATURES
@@ -33,9 +34,14 @@ def raw_table_load(spark: SparkSession, base: str) -> DataFrame:
     return src.raw_table_counts(spark, base)
 
 
+MART_INPUTS = ["shipments", "customer_orders", "carriers", "warehouses", "products", "delay_events"]
+
+
 def feature_mart(spark: SparkSession, base: str) -> DataFrame:
-    """The feature mart of a folder, always from its current files."""
-    return M.feature_mart_of(Tables(spark, base))
+    """The published feature mart of a folder's current files.  Its files hold ranges of ship dates."""
+    return PB.derived_table(spark, "feature_mart", [src.table_path(base, n) for n in MART_INPUTS],
+                            lambda: M.feature_mart_of(Tables(spark, base)).repartitionByRange("ship_date", "shipment_id")
+                            .sortWithinPartitions("ship_date"))
 
 
 def kpi_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -336,10 +342,19 @@ def incident_timeline(spark: SparkSession, base: str, as_of: str | None = None)
 # ---------------------------------------------------------------- knowledge graph
 
 def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
-    """The triple set of a folder, always from its current files."""
-    t = Tables(spark, base)
-    return G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers,
-                               t.products, t.delay_events, t.service_queue)
+    """The published triple set of a folder's current files, one partition a predicate."""
+    def build() -> DataFrame:
+        t = Tables(spark, base)
+        return G.graph_materialize(feature_mart(spark, base), t.carriers, t.warehouses, t.customers,
+                                   t.products, t.delay_events, t.service_queue)
+
+    inputs = [src.table_path(base, n) for n in [*MART_INPUTS, "customers", "service_queue"]]
+    return PB.derived_table(spark, "graph", inputs, build, ["p"]).select(*G.TRIPLE_COLUMNS)
+
+
+def graph_summary(spark: SparkSession, base: str) -> DataFrame:
+    """How many things of each class the graph holds, and its number of triples."""
+    return G.graph_summary(graph_materialize(spark, base))
 
 
 def triples_ntriples(spark: SparkSession, base: str) -> DataFrame:
@@ -466,6 +481,35 @@ def daily_risk_scoring(spark: SparkSession, base: str, top: int = 50, rounds: in
     return MD.score_batch(fm, chosen.model, models, chosen.best_threshold, top)
 
 
+# ---------------------------------------------------------------- write jobs of the service
+
+def risk_queue_sync(spark: SparkSession, base: str, top: int = 50, as_of: str | None = None, root: str | None = None) -> DataFrame:
+    """Export the daily risk queue, bring the operator queue in line with it and return that."""
+    return J.sync_risk_queue(spark, base, root or new_subdir(spark, "service"), feature_mart(spark, base), top, as_of)
+
+
+def incident_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Apply the operators' incident requests and return the published incident table."""
+    return J.upsert_incidents(spark, base, root or new_subdir(spark, "service"))
+
+
+def action_replay_audit(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The audit rows that the replay of the operators' queue requests appends to the log."""
+    return J.replay_actions(spark, base, root or new_subdir(spark, "service"))[1]
+
+
+def batch_briefings(spark: SparkSession, base: str) -> DataFrame:
+    """An operations summary of every risk-queue export."""
+    return R.batch_briefings(queue_normalize(spark, base))
+
+
+def contribution_reports(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write the global and the local feature contribution report and say what each holds."""
+    contributions = feature_contributions(spark, base)
+    reports = {"global": R.global_report(R.contrib_global(contributions)), "local": R.local_report(contrib_local(spark, base))}
+    return J.write_reports(spark, root or new_subdir(spark, "reports"), reports)
+
+
 # ---------------------------------------------------------------- health and monitoring
 
 def freshness(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
