@@ -104,3 +104,11 @@ def test_gate_report_order_and_counts(spark, sf001):
     r0 = rows[0]
     assert r0.pass_count + r0.warn_count + r0.fail_count == 12
     assert len({r.overall for r in rows}) == 1
+
+
+def test_gate_reports_a_missing_table(spark, sf0001, tmp_path):
+    for name in ("warehouses", "carriers", "customers", "products", "customer_orders", "delay_events"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    rows = {r.check_name: r for r in P.quality_gate_report(spark, str(tmp_path)).collect()}
+    assert len(rows) == 12 and {r.overall for r in rows.values()} == {"fail"}
+    assert {n for n, r in rows.items() if r.status == "fail" and n.startswith("schema:")} == {"schema:shipments"}

@@ -137,14 +137,17 @@ def audit_verify(log: DataFrame, block: int = 1 << 16) -> DataFrame:
 # ---------------------------------------------------------------- listings
 
 def activity_for_entity(log: DataFrame, entity_id: str | None = None) -> DataFrame:
-    """History of one entity plus bulk actions, newest first, payload keys expanded."""
+    """History of one entity plus bulk actions, newest first, payload keys expanded.
+
+    Like the other listings, this takes the log as stored: copies of a row are
+    dropped once the rows wanted are chosen."""
     if entity_id is None:
-        busiest = (log.where(F.col("entity_id") != "bulk").groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
+        busiest = (log.where(F.col("entity_id") != "bulk").groupBy("entity_id").agg(F.count_distinct("id").alias("_n"))
                    .orderBy(F.col("_n").desc(), F.col("entity_id").asc()).limit(1).select(F.col("entity_id").alias("_e")))
     else:
         busiest = log.sparkSession.createDataFrame([(entity_id,)], "_e string")
     rows = log.join(F.broadcast(busiest), (F.col("entity_id") == F.col("_e")) | (F.col("entity_id") == "bulk"),
-                    "left_semi")
+                    "left_semi").dropDuplicates(["id"])
     parsed = F.from_json(F.col("payload_json"), "map<string,string>")
     return (rows.select("id", "created_at", "actor", "action", "entity_id", parsed.alias("_m"))
             .select("id", "created_at", "actor", "action", "entity_id", F.col("_m").isNotNull().alias("payload_ok"),
@@ -160,11 +163,14 @@ def activity_window(log: DataFrame, start: str | None = None, end: str | None =
     lo, hi = F.least(s, e), F.greatest(s, e)
     ts = parse_ts(F.col("created_at"))
     return (log.select("id", "store_id", "actor", "action", "entity_id", ts.alias("created_at"))
-            .where((F.col("created_at") >= lo) & (F.col("created_at") <= hi)))
+            .where((F.col("created_at") >= lo) & (F.col("created_at") <= hi)).dropDuplicates(["id"]))
 
 
 def activity_recent(log: DataFrame, n: int = 200) -> DataFrame:
-    return top_n(log, [F.col("id").desc()], n, None).select(
+    # the n greatest ids first, of which only the ids are moved
+    newest = log.select("id").distinct().orderBy(F.col("id").desc()).limit(n)
+    rows = log.join(F.broadcast(newest), "id", "left_semi").dropDuplicates(["id"])
+    return top_n(rows, [F.col("id").desc()], n, None).select(
         "id", "store_id", "actor", "action", "entity_type", "entity_id", "created_at")
 
 
@@ -217,7 +223,11 @@ def lockout_step(max_failures: int, lock_minutes: float):
     return step
 
 
-def lockout_segments(attempts: DataFrame, lock_minutes: float, block: int = 1 << 16) -> DataFrame:
+#: Attempts are looked at by the hour, in microseconds, to find the one before each.
+HOUR = 3_600_000_000
+
+
+def lockout_segments(attempts: DataFrame, lock_minutes: float, block: int = HOUR) -> DataFrame:
     """Split each user's attempts into independent segments (column ``_seg``).
 
     A success at least ``lock_minutes`` after the user's previous attempt

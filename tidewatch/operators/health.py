@@ -47,7 +47,7 @@ def health_checks(newest_ingest: DataFrame, gate: DataFrame, auc: DataFrame, que
     t = as_of_ts(as_of)
     fresh = newest_ingest.agg(F.max("ts").alias("_n")).select(
         F.lit("freshness").alias("check_id"),
-        F.when(F.col("_n") >= t - F.expr("INTERVAL 24 HOURS"), "pass").otherwise("fail").alias("status"),
+        F.when(F.col("_n").isNull(), "fail").when(F.col("_n") >= t - F.expr("INTERVAL 24 HOURS"), "pass").otherwise("warn").alias("status"),
         F.concat(F.lit("newest ingest "), F.coalesce(F.col("_n").cast("string"), F.lit("none"))).alias("detail"))
     quality = gate.agg(F.first("overall").alias("status"), F.max("fail_count").alias("_f")).select(
         F.lit("quality_gate").alias("check_id"), F.coalesce("status", F.lit("fail")).alias("status"),

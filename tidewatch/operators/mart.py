@@ -177,15 +177,16 @@ def shipment_lookup(ids: DataFrame, mart: DataFrame) -> DataFrame:
                     "order_id", "carrier_id", "delivered_late", "delay_hours", "delay_event_count"))
 
 
-def time_split(mart: DataFrame, test_fraction: float = 0.2) -> DataFrame:
+def time_split(mart: DataFrame, test_fraction: float = 0.2, keep: list[str] | None = None) -> DataFrame:
     """Time-ordered train/test split by position in (ship_date, shipment_id).
 
     Whole days before the cut day are train and after it test, decided from
     per-day counts (one row per day); only the rows of the single day that
     holds the cut are numbered, with the distributed ``with_position``.
+    ``keep`` names further columns of the mart to carry along.
     """
     f = test_fraction if 0 < test_fraction < 1 else 0.2
-    rows = mart.where(F.col("delivered_late").isNotNull()).select("shipment_id", "ship_date")
+    rows = mart.where(F.col("delivered_late").isNotNull()).select("shipment_id", "ship_date", *(keep or []))
     per_day = rows.groupBy("ship_date").agg(F.count(F.lit(1)).alias("_cnt"))
     w_all = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_before = Window.orderBy("ship_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -200,12 +201,12 @@ def time_split(mart: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     tagged = rows.join(F.broadcast(days), "ship_date")
     whole = tagged.where((F.col("_before") + F.col("_cnt") <= F.col("_cut"))
                          | (F.col("_before") >= F.col("_cut")))
-    whole = whole.select("shipment_id", "ship_date",
+    whole = whole.select("shipment_id", "ship_date", *(keep or []),
                          F.when(F.col("_before") + F.col("_cnt") <= F.col("_cut"), "train")
                          .otherwise("test").alias("split"))
     edge = tagged.where((F.col("_before") < F.col("_cut")) & (F.col("_before") + F.col("_cnt") > F.col("_cut")))
     edge = with_position(edge, [F.col("shipment_id").asc()], "_pos")
-    edge = edge.select("shipment_id", "ship_date",
+    edge = edge.select("shipment_id", "ship_date", *(keep or []),
                        F.when(F.col("_before") + F.col("_pos") <= F.col("_cut"), "train")
                        .otherwise("test").alias("split"))
     return whole.unionByName(edge)

@@ -7,6 +7,8 @@ verdicts and computes the overall status.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,21 +110,24 @@ def dq_ranges(mart: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- foreign keys
 
 def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan child rows per edge (left anti join; a NULL key is an orphan).
+    """Orphan child rows per edge; a NULL key is an orphan.
 
-    ``tables`` maps table names to deduplicated DataFrames.
+    ``tables`` maps table names to deduplicated DataFrames.  Each child is read
+    once and gives a row for each of its keys.  Rows are counted by edge and key
+    before they are moved, so a key that very many rows share costs one row a task.
     """
-    parts = []
-    for label, child, ccol, parent, pcol, _ in FK_EDGES:
-        keys = tables[parent].select(F.col(pcol).alias("_k")).distinct()
-        orphans = (tables[child].select(F.col(ccol).alias("_k"))
-                   .join(keys, "_k", "left_anti")
-                   .agg(F.count(F.lit(1)).alias("orphan_rows")))
-        parts.append(orphans.select(F.lit(label).alias("edge"), "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("orphan_rows") == 0, "pass").otherwise("fail"))
+    def keys(name: str, side: int) -> DataFrame:
+        pairs = [F.struct(F.lit(e[0]).alias("edge"), F.col(e[side + 1]).alias("_k")) for e in FK_EDGES if e[side] == name]
+        return tables[name].select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+
+    def side(at: int) -> DataFrame:
+        return reduce(DataFrame.unionByName, [keys(n, at) for n in dict.fromkeys(e[at] for e in FK_EDGES)])
+
+    counts = side(1).groupBy("edge", "_k").agg(F.count(F.lit(1)).alias("n"))
+    orphans = counts.join(side(3).distinct(), ["edge", "_k"], "left_anti").groupBy("edge").agg(F.sum("n").alias("n"))
+    edges = counts.sparkSession.createDataFrame([(e[0],) for e in FK_EDGES], "edge string")
+    return edges.join(orphans, "edge", "left").select(
+        "edge", F.coalesce("n", F.lit(0)).alias("orphan_rows"), F.when(F.col("n") > 0, "fail").otherwise("pass").alias("status"))
 
 
 # ---------------------------------------------------------------- drift (PSI)
@@ -331,10 +336,7 @@ def quality_gate_report(schema: DataFrame, row_count: DataFrame, nulls: DataFram
         return F.when(r == 2, "fail").when(r == 1, "warn").otherwise("pass")
 
     parts = [
-        schema.select(F.concat(F.lit("schema:"), "table_name").alias("check_name"), "status",
-                      F.concat(F.lit("missing="), F.array_join("missing_columns", ","),
-                               F.lit(" extra="), F.array_join("extra_columns", ",")).alias("detail"),
-                      F.lit(0).alias("_grp"), "table_name"),
+        _schema_checks(schema),
         row_count.select("check_name", "status", F.concat(F.lit("rows="), F.col("rows").cast("string")).alias("detail"),
                          F.lit(1).alias("_grp"), F.lit("").alias("table_name")),
         nulls.agg(worst(F.col("status")).alias("status"),
@@ -355,9 +357,27 @@ def quality_gate_report(schema: DataFrame, row_count: DataFrame, nulls: DataFram
         .select(F.lit("drift:psi").alias("check_name"), "status", "detail",
                 F.lit(5).alias("_grp"), F.lit("").alias("table_name")),
     ]
-    checks = parts[0]
-    for p in parts[1:]:
-        checks = checks.unionByName(p)
+    return _rolled_up(reduce(DataFrame.unionByName, parts))
+
+
+def gate_without_tables(schema: DataFrame) -> DataFrame:
+    """The gate's checks where a raw table is missing: its schema row tells which, and the checks that need a mart fail."""
+    names = ["row_count:model_features", "nulls:model_features", "referential_integrity", "range_checks", "drift:psi"]
+    rest = schema.sparkSession.createDataFrame(
+        [(n, "fail", "not run: a table is missing", i, "") for i, n in enumerate(names, start=1)],
+        "check_name string, status string, detail string, _grp int, table_name string")
+    return _rolled_up(_schema_checks(schema).unionByName(rest))
+
+
+def _schema_checks(schema: DataFrame) -> DataFrame:
+    return schema.select(F.concat(F.lit("schema:"), "table_name").alias("check_name"), "status",
+                         F.concat(F.lit("missing="), F.array_join("missing_columns", ","),
+                                  F.lit(" extra="), F.array_join("extra_columns", ",")).alias("detail"),
+                         F.lit(0).alias("_grp"), "table_name")
+
+
+def _rolled_up(checks: DataFrame) -> DataFrame:
+    """The checks in order, with the worst status and the counts on every row."""
     # a dozen check rows: an unpartitioned window over them is bounded
     w = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank = F.when(F.col("status") == "fail", 2).when(F.col("status") == "warn", 1).otherwise(0)

@@ -68,10 +68,10 @@ def contrib_global(contributions: DataFrame) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))))
 
 
-def contrib_local(contributions: DataFrame, scores: DataFrame, n: int = 120) -> DataFrame:
+def contrib_local(mart: DataFrame, n: int = 120) -> DataFrame:
     """Contributions of the n highest-risk shipments."""
-    joined = contributions.join(scores.select("shipment_id", "risk_score"), "shipment_id")
-    return top_n(joined.where(F.col("risk_score").isNotNull()),
+    explained = feature_contributions(mart.withColumn("risk_score", sigmoid(scorecard_logit())), ["risk_score"])
+    return top_n(explained.where(F.col("risk_score").isNotNull()),
                  [F.col("risk_score").desc(), F.col("shipment_id").asc()], n, None).select(
         "shipment_id", "risk_score", "contributions", "key_driver")
 
@@ -195,9 +195,9 @@ def action_items(queue: DataFrame) -> DataFrame:
 
 def context_blocks(mart: DataFrame) -> DataFrame:
     """Per shipment: DELAYED / ON TIME and the five strongest factors with their stored values."""
-    contrib = feature_contributions(mart).select("shipment_id", "contributions")
+    terms = F.array(*[F.lit(SCORECARD_COEF[f]) * (F.col(f).cast("double") - F.col(f"_mean_{f}")) for f in FEATURES])
     label = F.when(F.col("delivered_late") == 1, "DELAYED").when(F.col("delivered_late") == 0, "ON TIME")
-    rows = mart.join(contrib, "shipment_id", "left")
+    rows = mart.crossJoin(F.broadcast(feature_means(mart))).withColumn("contributions", F.when(_complete(mart), terms))  # one row of means
     values = F.create_map(*[x for f in FEATURES for x in (F.lit(f), F.col(f).cast("string"))])
     names = F.when(F.col("contributions").isNotNull(), top_features(F.col("contributions"), 5))
     factors = F.coalesce(F.transform(names, lambda n: F.concat(n, F.lit("="),

@@ -22,7 +22,7 @@ from ..operators import workqueue as W
 from . import jobs as J
 from . import publish as PB
 from ..sources import tables as src
-from ..functions.scorecard import FEATURES
+from ..functions.scorecard import FEATURES, scorecard_logit, sigmoid
 from ..session import new_subdir
 from ..sources.tables import Tables
 from ..streaming import jobs as ST
@@ -116,9 +116,12 @@ def dq_psi_history_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, base: str) -> DataFrame:
+    schema = Q.dq_schema(spark, base)
+    if any(src.stored_columns(spark, base, n) is None for n in src.RAW_SCHEMAS):
+        return Q.gate_without_tables(schema)
     fm = feature_mart(spark, base)
-    return Q.quality_gate_report(Q.dq_schema(spark, base), Q.dq_row_count(fm), Q.dq_nulls(fm),
-                                 dq_foreign_keys(spark, base), Q.dq_ranges(fm), Q.dq_psi(fm))
+    return Q.quality_gate_report(schema, Q.dq_row_count(fm), Q.dq_nulls(fm), dq_foreign_keys(spark, base), Q.dq_ranges(fm),
+                                 Q.dq_psi(fm))
 
 
 # ---------------------------------------------------------------- scoring and explanations
@@ -136,8 +139,7 @@ def contrib_global(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contrib_local(spark: SparkSession, base: str, n: int = 120) -> DataFrame:
-    fm = feature_mart(spark, base)
-    return R.contrib_local(R.feature_contributions(fm), R.risk_scorecard(fm), n)
+    return R.contrib_local(feature_mart(spark, base), n)
 
 
 def risk_queue(spark: SparkSession, base: str, top_n: int = 50) -> DataFrame:
@@ -276,15 +278,15 @@ def audit_verify(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_for_entity(spark: SparkSession, base: str, entity_id: str | None = None) -> DataFrame:
-    return A.activity_for_entity(_log(spark, base), entity_id)
+    return A.activity_for_entity(Tables(spark, base).raw("activity_log"), entity_id)
 
 
 def activity_window(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    return A.activity_window(_log(spark, base), start, end)
+    return A.activity_window(Tables(spark, base).raw("activity_log"), start, end)
 
 
 def activity_recent(spark: SparkSession, base: str, n: int = 200) -> DataFrame:
-    return A.activity_recent(_log(spark, base), n)
+    return A.activity_recent(Tables(spark, base).raw("activity_log"), n)
 
 
 def run_history(spark: SparkSession, base: str) -> DataFrame:
@@ -402,14 +404,14 @@ def shipment_dossier(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- evaluation of the scorecard
 
-def scored_test_rows(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+def _scored(spark: SparkSession, base: str) -> DataFrame:
+    """The mart with its label y and scorecard probability p."""
+    return feature_mart(spark, base).withColumns({"y": F.col("delivered_late"), "p": sigmoid(scorecard_logit())})
+
+
+def scored_test_rows(spark: SparkSession, base: str) -> DataFrame:
     """Test-split rows with label y and scorecard probability p."""
-    fm = feature_mart(spark, base)
-    split = M.time_split(fm).where(F.col("split") == "test").select("shipment_id")
-    scores = R.risk_scorecard(fm, threshold).where(F.col("risk_score").isNotNull())
-    return (fm.select("shipment_id", F.col("delivered_late").alias("y"))
-            .join(split, "shipment_id").join(scores.select("shipment_id", F.col("risk_score").alias("p")),
-                                             "shipment_id"))
+    return M.time_split(_scored(spark, base), keep=["y", "p"]).where("split = 'test' and p is not null").select("shipment_id", "y", "p")
 
 
 def clf_metrics(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
@@ -425,11 +427,7 @@ def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_monitor_auc(spark: SparkSession, base: str) -> DataFrame:
-    fm = feature_mart(spark, base)
-    rows = (R.risk_scorecard(fm).where(F.col("risk_score").isNotNull())
-            .join(fm.where(F.col("delivered_late").isNotNull()).select("shipment_id", F.col("delivered_late").alias("y")),
-                  "shipment_id")
-            .select("ship_date", "y", F.col("risk_score").alias("p")))
+    rows = _scored(spark, base).where("y is not null and p is not null").select("ship_date", "y", "p")
     return E.daily_auc(rows)
 
 
