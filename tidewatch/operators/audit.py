@@ -24,6 +24,8 @@ from .ranking import top_n
 from .sequences import fold_sorted, previous_in_order, running_count_in_order
 
 GENESIS = "GENESIS"
+#: Rows of one key are compared by the hour, in microseconds, to find the one before each.
+HOUR = 3_600_000_000
 
 
 def legacy(prev: Column, event: Column) -> Column:
@@ -185,6 +187,31 @@ def run_history(log: DataFrame) -> DataFrame:
             .orderBy(F.col("finished_at").desc_nulls_last(), F.col("run_id")))
 
 
+def status_history(log: DataFrame) -> DataFrame:
+    """Which status each queue item had from when to when, who set it, and how many log rows confirm it.
+
+    ``log`` is taken as stored.  A bulk update concerns every shipment that its
+    payload lists.  Rows without a readable time or a status in text are left
+    out.  A shipment's rows are compared by the hour and then across hours, so a
+    busy one is spread over many tasks.
+    """
+    state = F.try_variant_get(F.try_parse_json("new_state_json"), "$.status", "variant")
+    used = log.where(F.col("action").isin("queue_update", "bulk_queue_update")).dropDuplicates(["id"]).select(
+        "id", "actor", parse_ts("created_at").alias("at"), F.when(F.schema_of_variant(state) == "STRING", state.cast("string")).alias("status"),
+        F.when(F.col("entity_id") == "bulk", F.array_distinct(F.from_json("payload_json", "shipment_ids array<string>")["shipment_ids"]))
+        .otherwise(F.array("entity_id")).alias("ids")).where("at is not null and status is not null")
+    rows = used.withColumn("shipment_id", F.explode("ids")).where("shipment_id is not null").drop("ids").withColumn("_us", F.unix_micros("at"))
+    rows = previous_in_order(rows, "shipment_id", "_us", ["status"], HOUR, tiebreak="id")
+    rows = rows.withColumn("_new", ~F.col("status").eqNullSafe(F.col("prev_status")))
+    rows = running_count_in_order(rows, "shipment_id", "_us", "_new", "seq", HOUR, tiebreak="id")
+    spans = rows.groupBy("shipment_id", F.col("seq").cast("int").alias("seq")).agg(
+        F.min("status").alias("status"), F.min("at").alias("valid_from"),
+        F.min_by("actor", F.struct("at", "id")).alias("changed_by"), F.count(F.lit(1)).alias("updates"))
+    following = spans.select("shipment_id", (F.col("seq") - 1).alias("seq"), F.col("valid_from").alias("valid_to"))
+    return spans.join(following, ["shipment_id", "seq"], "left").select(
+        "shipment_id", "seq", "status", "valid_from", "valid_to", "changed_by", "updates")
+
+
 # ---------------------------------------------------------------- login lockout
 
 LOCKOUT_SCHEMA = "id bigint, actor string, attempt_at timestamp, outcome string, failures int, attempts_remaining int"
@@ -223,10 +250,6 @@ def lockout_step(max_failures: int, lock_minutes: float):
     return step
 
 
-#: Attempts are looked at by the hour, in microseconds, to find the one before each.
-HOUR = 3_600_000_000
-
-
 def lockout_segments(attempts: DataFrame, lock_minutes: float, block: int = HOUR) -> DataFrame:
     """Split each user's attempts into independent segments (column ``_seg``).
 

@@ -49,7 +49,8 @@ def queue_normalize(batches: DataFrame) -> DataFrame:
 
     return (batches.where(sid.isNotNull() & (sid != ""))
             .select("batch_id", "row_no", "scored_at", sid.alias("shipment_id"),
-                    F.trim(F.col("ship_date")).try_cast("date").alias("ship_date"),
+                    # a year or a month alone is no date
+                    F.when(F.trim("ship_date").rlike(r"^\d{4}-\d{2}-\d{2}"), F.trim("ship_date").try_cast("date")).alias("ship_date"),
                     text("order_id").alias("order_id"),
                     F.coalesce(_number(F.col("risk_score")), F.lit(0.0)).alias("risk_score"),
                     F.when(band.isNull() | (band == ""), F.lit("Low"))

@@ -20,7 +20,8 @@ from ..operators import actions as AC
 from ..operators import incidents as I
 from ..operators import queuesync as QS
 from ..operators import scoring as R
-from ..sources.tables import Tables
+from ..operators.quarantine import RULES, judged_rows, quarantined
+from ..sources.tables import Tables, table_path
 from . import publish as PB
 from .auditlog import append_rows, dealt
 
@@ -139,6 +140,22 @@ def log_run(spark: SparkSession, root: str, log: DataFrame, run_id: str, status:
     return append_rows(spark, f"{root}/audit", log, row, ["_order"])
 
 
+def quarantine_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Write the clean rows of the raw tables and the quarantined ones, and return what is wrong with the latter.
+
+    ``<root>/clean`` is a table folder like ``base``, so marts and the quality
+    gate can run on it; delay events are taken over as they are.  The quarantined
+    rows stand in full, with their reasons, under ``<root>/quarantine``.
+    """
+    t = Tables(spark, base)
+    judged = judged_rows({name: t.raw(name) for name in RULES})
+    for name, rows in judged.items():
+        rows.where(F.size("reasons") == 0).drop("reasons").write.parquet(table_path(f"{root}/clean", name))
+        rows.where(F.size("reasons") > 0).write.parquet(table_path(f"{root}/quarantine", name))
+    t.raw("delay_events").write.parquet(table_path(f"{root}/clean", "delay_events"))
+    return quarantined(judged)
+
+
 def write_reports(spark: SparkSession, root: str, reports: dict[str, tuple[DataFrame, list[Column]]]) -> DataFrame:
     """Write each report (rows and their order) as CSV with a header, all under one new version.
 

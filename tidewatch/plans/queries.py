@@ -293,6 +293,11 @@ def run_history(spark: SparkSession, base: str) -> DataFrame:
     return A.run_history(_log(spark, base))
 
 
+def status_history(spark: SparkSession, base: str) -> DataFrame:
+    """The statuses of every queue item over time, from the audit log."""
+    return A.status_history(Tables(spark, base).raw("activity_log"))
+
+
 def login_lockout(spark: SparkSession, base: str, max_failures: int = 5, lock_minutes: float = 1.0) -> DataFrame:
     return A.login_lockout(_log(spark, base), max_failures, lock_minutes)
 
@@ -398,8 +403,9 @@ def shipment_evidence(spark: SparkSession, base: str) -> DataFrame:
 def shipment_dossier(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     fm = feature_mart(spark, base)
-    return G.shipment_dossier(t.service_queue, fm, R.feature_contributions(fm), shipment_evidence(spark, base),
-                              t.activity_log)
+    queued = t.shipments.join(t.service_queue.select("shipment_id"), "shipment_id", "left_semi")
+    evidence = G.shipment_evidence(queued, t.customer_orders, t.carriers, t.warehouses, t.products, t.delay_events)
+    return G.shipment_dossier(t.service_queue, fm, R.feature_contributions(fm), evidence, t.activity_log)
 
 
 # ---------------------------------------------------------------- evaluation of the scorecard
@@ -496,6 +502,11 @@ def action_replay_audit(spark: SparkSession, base: str, root: str | None = None)
     return J.replay_actions(spark, base, root or new_subdir(spark, "service"))[1]
 
 
+def raw_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Split the raw tables into clean and quarantined rows and list the latter with their reasons."""
+    return J.quarantine_tables(spark, base, root or new_subdir(spark, "quarantine"))
+
+
 def batch_briefings(spark: SparkSession, base: str) -> DataFrame:
     """An operations summary of every risk-queue export."""
     return R.batch_briefings(queue_normalize(spark, base))
