@@ -12,6 +12,7 @@ from ..operators import audit as A
 from ..operators import evaluation as E
 from ..operators import graph as G
 from ..operators import health as H
+from ..operators import history as HI
 from ..operators import incidents as I
 from ..operators import mart as M
 from ..operators import models as MD
@@ -437,6 +438,16 @@ def model_monitor_auc(spark: SparkSession, base: str) -> DataFrame:
     return E.daily_auc(rows)
 
 
+def queue_backtest(spark: SparkSession, base: str, top: int = 50) -> DataFrame:
+    """What the daily risk queue would have caught on every past ship date."""
+    return HI.queue_backtest(feature_mart(spark, base), top)
+
+
+def on_time_change(spark: SparkSession, base: str) -> DataFrame:
+    """Why the on-time rate changed from month to month, by carrier."""
+    return HI.on_time_change(feature_mart(spark, base))
+
+
 # ---------------------------------------------------------------- delay models
 
 def _model_rows(spark: SparkSession, base: str):
