@@ -38,3 +38,8 @@ def test_quantiles_are_interpolated_exactly(spark):
     values = spark.createDataFrame([("a", float(v)) for v in (5, 1, 4, 2)] + [("b", 7.0)], "k string, value double")
     got = {r.k: r.cuts for r in exact_quantiles(values, ["k"], [0.0, 0.5, 0.9]).collect()}
     assert got["a"] == pytest.approx([1.0, 3.0, 4.7]) and got["b"] == [7.0, 7.0, 7.0]
+
+
+def test_mart_is_published_once_for_each_state_of_its_files(spark, sf0001):
+    first, again = q.feature_mart(spark, sf0001).inputFiles(), q.feature_mart(spark, sf0001).inputFiles()
+    assert sorted(first) == sorted(again)

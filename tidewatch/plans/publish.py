@@ -11,10 +11,12 @@ the version folder it created.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import threading
 import time
 import uuid
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +99,8 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         for name, df in tables.items():
             parts = (partition_by or {}).get(name)
             if parts:
-                # contiguous key ranges per task (split even inside a hot key by the
-                # remaining columns): a few files per partition value, not one per task
-                df = df.repartitionByRange(*parts, *[c for c in df.columns if c not in parts][:1])
+                # a partition's rows meet in one task, or in a few where they are many
+                df = df.hint("rebalance", *parts)
             w = df.write.mode("errorifexists")
             if parts:
                 w = w.partitionBy(*parts)
@@ -141,15 +142,17 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  code: list[ModuleType], partition_by: list[str] | None = None) -> DataFrame:
     """A table that is made from input files, published once for each state of those files.
 
     While the files stay as they are, readers get the published version and
     scan only what they need of it.  When one of them changes, appears or goes,
-    the next reader builds the table anew.
+    or the source of the modules in ``code`` changes, the next reader builds the
+    table anew.
     """
     place = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
     root, state = f"{work_dir(spark)}/derived/{name}/{place}", input_fingerprint(spark, inputs)
+    state += hashlib.sha256("".join(map(inspect.getsource, code)).encode()).hexdigest()[:16]
     version = current_version(spark, root)
     if version is None or version.partition("-")[0] != state:
         publish_tables(spark, root, {name: build()}, {name: partition_by} if partition_by else None,

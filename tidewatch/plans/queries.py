@@ -42,7 +42,7 @@ def feature_mart(spark: SparkSession, base: str) -> DataFrame:
     """The published feature mart of a folder's current files.  Its files hold ranges of ship dates."""
     return PB.derived_table(spark, "feature_mart", [src.table_path(base, n) for n in MART_INPUTS],
                             lambda: M.feature_mart_of(Tables(spark, base)).repartitionByRange("ship_date", "shipment_id")
-                            .sortWithinPartitions("ship_date"))
+                            .sortWithinPartitions("ship_date"), [M, src])
 
 
 def kpi_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -357,7 +357,7 @@ def graph_materialize(spark: SparkSession, base: str) -> DataFrame:
                                    t.products, t.delay_events, t.service_queue)
 
     inputs = [src.table_path(base, n) for n in [*MART_INPUTS, "customers", "service_queue"]]
-    return PB.derived_table(spark, "graph", inputs, build, ["p"]).select(*G.TRIPLE_COLUMNS)
+    return PB.derived_table(spark, "graph", inputs, build, [M, G, src], ["p"]).select(*G.TRIPLE_COLUMNS)
 
 
 def graph_summary(spark: SparkSession, base: str) -> DataFrame:
