@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tidewatch.llm.components import connected_components
-from tidewatch.llm.ngram_join import signatures, similarity_components
+from tidewatch.llm.ngram_join import fewest_different, fine_sketch, signatures, similarity_components
 
 
 def shingles(text, n):
@@ -47,13 +47,13 @@ def near_copies(seed, groups=12, copies=9):
     return rows
 
 
-@pytest.mark.parametrize("ngram,percent,crowded", [(4, 85, 32), (5, 80, 2)])
-def test_same_components_as_all_pairs(spark, ngram, percent, crowded):
+@pytest.mark.parametrize("ngram,percent,star_rounds", [(4, 85, 2), (5, 80, 0)])
+def test_same_components_as_all_pairs(spark, ngram, percent, star_rounds):
     rows = near_copies(ngram)
     rows += [(1000, None), (1001, ""), (1002, " \n"), (1003, "one"), (1004, "ONE"), (1005, "one two"),
              (-5, "é" * 3), (-6, "É" * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = similarity_components(docs, ngram, percent, crowded=crowded).collect()
+    got = similarity_components(docs, ngram, percent, star_rounds).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(rows, ngram, percent)
 
@@ -73,6 +73,17 @@ def test_similar_sets_always_share_a_signature():
                 assert len(np.intersect1d(signatures(a, 85), signatures(b, 85)))
 
 
+def test_sketches_never_tell_more_differences_than_there_are():
+    rng = np.random.default_rng(2)
+    for size in (100, 140, 500, 1030, 5000):
+        values = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for dropped in (0, 1, size // 5, size // 2):
+            other = values[dropped:]
+            assert fewest_different(fine_sketch(values), fine_sketch(other)) <= dropped
+        apart = fewest_different(fine_sketch(values), fine_sketch(values + np.uint64(1 << 20) * np.uint64(7) + np.uint64(1)))
+        assert apart > size // 2 or size < 129
+
+
 def test_empty_table_repeated_rows_and_other_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similarity_components(empty).count() == 0
@@ -89,7 +100,7 @@ def test_shared_passage_and_rows_without_id(spark):
     rows += [(100 + i, f"{rows[i][1]} end") for i in range(0, 80, 8)]
     docs = spark.createDataFrame([*rows, (None, rows[0][1]), (None, None)], "doc_id long, text string")
     for star_rounds in (0, 2):
-        got = similarity_components(docs, star_rounds=star_rounds, crowded=4).collect()
+        got = similarity_components(docs, star_rounds=star_rounds).collect()
         assert sorted(r.n_shingles for r in got if r.doc_id is None) == [0, 96]
         assert all(r.component_id is None for r in got if r.doc_id is None)
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == components(rows, 5, 80)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import rows_of
 from .text import raw_text, shingle_hashes, word_hashes
 
 SHINGLE = 5
@@ -161,5 +162,4 @@ def _leaks(given: DataFrame, items: dict[int, np.ndarray], similarity: float) ->
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaked = benchmark_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_id"), "left_anti")
+    return rows_of(docs, benchmark_leaks(docs, benchmark, similarity), "left_anti")

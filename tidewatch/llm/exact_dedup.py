@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -107,8 +107,11 @@ def exact_duplicates(docs: DataFrame, digest_size: int = 16) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    own = docs.withColumn("_sha256", F.sha2(F.coalesce(raw_text(), F.lit(b"")), 256))
-    return (own.join(kept, own["doc_id"].eqNullSafe(kept["_id"]) & (own["_sha256"] == kept["_sha"]), "left_semi")
-            .dropDuplicates(["doc_id", "_sha256"]).drop("_sha256"))
+    """The rows of ``docs`` that stay, with all their columns.  One key of doc_id and text serves both the join and the
+    removal of repeated rows, so that whole documents are moved once."""
+    def key(sha: Column) -> Column:
+        return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("-")), sha).alias("key")
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")))
+    own = docs.select(key(F.sha2(F.coalesce(raw_text(), F.lit(b"")), 256)), F.struct("*").alias("document"))
+    return own.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

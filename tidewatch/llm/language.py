@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .samples import lowest_hashes
 from .text import is_held_out, raw_text
 
 WINDOW = 48
@@ -170,7 +171,7 @@ def sample_of_languages(labelled: DataFrame, sample_rows: int) -> DataFrame:
         (F.col("place") == F.col("lowest")) | ((F.col("place") / 2.0 ** 64 + 0.5) * F.col("n") < 2 * share + 50))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
     shares = few.select("doc_id", "lang", "place", (nth > share).alias("more")).where("not more")
-    others = keyed.orderBy("place", "doc_id", "lang").limit(sample_rows).withColumn("more", F.lit(True))
+    others = lowest_hashes(keyed, sample_rows).orderBy("place", "doc_id", "lang").limit(sample_rows).withColumn("more", F.lit(True))
     return (shares.union(others).groupBy("doc_id", "lang", "place").agg(F.min("more").alias("more"))
             .orderBy("more", "place", "doc_id", "lang").limit(max(sample_rows, len(sizes))).select("doc_id", "lang"))
 
@@ -209,8 +210,11 @@ def languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
 
     ``lang_pred`` is the likeliest learned language of the whole text and
     ``score`` its share of the pooled distribution; a text that is null or has
-    no letter is ``und`` with score 0.
+    no letter is ``und`` with score 0.  Repeated rows are scored alike, an empty
+    table gives no row, and other columns are ignored.
     """
+    if docs.isEmpty():
+        return docs.sparkSession.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double")
     tagger = learn_languages(docs, sample_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

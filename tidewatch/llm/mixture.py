@@ -81,3 +81,22 @@ def mixture(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tup
     rest = budget - repeats * F.col("source_size") - F.col("_offset") - F.col("_before")
     taken = repeats * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes words from, with all their columns and ``taken``, the number of words, repeats
+    counted; an earlier column of that name is replaced.
+
+    Repeated rows of a doc_id, and rows without one, each get their own share:
+    rows of one doc_id, source and size are alike to the mix and are numbered.
+    """
+    def numbered(rows: DataFrame, size: Column, order: Column) -> DataFrame:
+        key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), size,
+                          F.concat(F.lit("s"), F.col("source").cast("string")))
+        return (rows.select(key.alias("key"), order.alias("order"), F.struct("*").alias("document"))
+                .withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("order"))).drop("order"))
+
+    taken = numbered(mixture(docs).select("doc_id", "source", "size", "taken"), F.col("size"), -F.col("taken"))
+    taken = taken.select("key", "nth", F.col("document.taken").alias("taken")).where("taken > 0")
+    own = numbered(docs.drop("taken"), word_count(), F.xxhash64("text"))
+    return own.join(taken, ["key", "nth"]).select("document.*", "taken")

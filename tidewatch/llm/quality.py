@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import labelled_texts
+from .samples import SCORES, labelled_texts
 from .text import is_held_out, map_batches, raw_text
 
 #: Labelled documents and preference pairs that the score is learned from.
@@ -107,8 +107,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
     ``score`` is the probability-like score that the document is worth
     keeping, from its text alone; null and empty texts are scored like any
-    other (as texts without words).  ``predicted`` is 1 from 0.5 on.
+    other (as texts without words).  ``predicted`` is 1 from 0.5 on.  Repeated
+    rows are scored alike, an empty table gives no row, and other columns are
+    ignored.
     """
+    if docs.isEmpty():
+        return docs.sparkSession.createDataFrame([], SCORES)
     model = learn_quality(docs, labels, sample_rows)
     scored = map_batches(docs.select(F.col("doc_id").cast("long"), raw_text()),
                          lambda ids, raws: {"doc_id": ids, "score": model.probabilities(raws)},
@@ -118,7 +122,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` that the classifier accepts, with all their columns."""
+    """The rows of ``docs`` that the classifier accepts, with all their columns; none of an empty table."""
+    if docs.isEmpty():
+        return docs
     model = learn_quality(docs, labels, sample_rows)
 
     @F.pandas_udf("double")

@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names, and rows chosen by their ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import new_subdir
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_subdir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is (``left_semi``) or isn't (``left_anti``) in ``ids``, with all their columns
+    whatever those are called.  A null doc_id is an id like any other."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("without")
+    own = docs.select(*key, F.struct("*").alias("document"))
+    return own.join(ids.select(*key).distinct(), ["id", "without"], how).select("document.*")

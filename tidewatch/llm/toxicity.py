@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import labelled_texts
+from .samples import SCORES, labelled_texts
 from .text import STEP, is_held_out, map_batches, mix, raw_text, word_hashes
 
 #: Labelled documents that the weights are learned from.
@@ -107,8 +107,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
 
     Learns from at most ``sample_rows`` labelled documents outside the held-out
     fold and scores every whole text.  A null or empty text gets the score of a
-    text without known words.  ``predicted`` is 1 from a score of 0.5 on.
+    text without known words.  ``predicted`` is 1 from a score of 0.5 on.  Repeated rows
+    are scored alike, an empty table gives no row, and other columns are ignored.
     """
+    if docs.isEmpty():
+        return docs.sparkSession.createDataFrame([], SCORES)
     sample = labelled_texts(docs, labels, "toxic", ~is_held_out(5, 0), sample_rows)
     got = map_batches(sample, lambda ids, raws, marks: {
         "doc_id": ids, "label": marks, "buckets": [np.unique(buckets(r)).tobytes() for r in raws]},
