@@ -7,11 +7,10 @@ that hold benchmark items; the rest is mixed to the sources' target weights.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.llm.decontamination import without_leaks
 from tidewatch.llm.exact_dedup import without_duplicates
-from tidewatch.llm.mixture import mixture
+from tidewatch.llm.mixture import mixed_documents
 from tidewatch.llm.ngram_join import without_similar
 from tidewatch.llm.quality import good_documents
 from tidewatch.llm.storage import stored
@@ -39,8 +38,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes words from, with ``taken``, the number of words, repeats counted."""
-    taken = mixture(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), "taken")
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).drop("_id")
+    return mixed_documents(docs)
 
 
 STAGES = [
