@@ -29,6 +29,19 @@ def test_mart_publish_counts_and_atomic_switch(spark, sf0001, tmp_path):
     assert a.exceptAll(P.kpi_daily(spark, sf0001)).count() == 0
 
 
+def test_table_with_few_partition_values_is_written_where_it_is_made(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=4).select("id", F.concat(F.lit("p"), F.col("id") % 7).alias("p"))
+    before, context = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"), spark.sparkContext
+    context.setJobGroup("in place", "")
+    table = PB.derived_table(spark, "few_values", [str(tmp_path)], lambda: rows, [PB], ["p"], in_place=True)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    written = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("in place")]
+    assert max(len(job.stageIds) for job in written) == 1  # no shuffle
+    assert sorted(table.select("id", "p").collect()) == sorted(rows.collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_incremental_merge_equals_rebuild(spark, sf001, tmp_path):
     root = str(tmp_path / "inc")
     got = P.incremental_mart_merge(spark, sf001, root=root)
