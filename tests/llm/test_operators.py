@@ -258,3 +258,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
         assert got[name].outcome == outcome
         if outcome == "resolved":
             assert got[name].headers == want[4] and got[name].payload_digest == want[5]
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # made-up texts for the test: few good documents among many bad ones, in several groups
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "Plain words, in good order.")
+                                    .otherwise("<b>$$ 77 {x}</b>").alias("text"))
+    labels = docs.select("doc_id", F.col("text").startswith("Plain").cast("int").alias("quality"))
+    groups = quality.labelled_groups(docs, labels, 200)
+    able = labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1)
+    total, good = quality.over_groups(groups, lambda _, rows, marks, own: np.array([own.sum(), marks[own].sum()]))
+    assert groups.count() > 5 and (total, good) == (able.count(), able.where("quality = 1").count())
+    assert all(set(r.labels) == {0, 1} for r in groups.collect())
+    scores = quality.quality_scores(docs, labels, 200).join(labels, "doc_id")
+    assert scores.where("predicted != quality").count() == 0

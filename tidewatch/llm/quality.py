@@ -8,7 +8,7 @@ scores then separates documents to keep from documents to reject.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import SCORES, labelled_texts
+from .samples import SCORES
+from .storage import stored
 from .text import is_held_out, map_batches, raw_text
 
-#: Labelled documents and preference pairs that the score is learned from.
-SAMPLE_ROWS = 20_000
+#: Labelled documents that are paired with each other in one task, about, and the pairs among them.
+GROUP_ROWS = 20_000
 PAIRS = 100_000
+#: Documents of either label that a group has on average at least, if there are so many.
+RARE = 100
 #: A text of so many words has half the weight of a long one.
 FEW_WORDS = 2
 CLASSES = {
@@ -69,40 +72,109 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(scores, -50, 50)))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, ridge: float = 1.0, seed: int = 11) -> Ranking:
-    """Learn from pairs of one document of either label, by Newton steps on the pairwise logistic loss.
+def pairs_of(labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the better and the worse document of random pairs that every document of the group takes part in."""
+    random = np.random.default_rng(seed)
+    count = max(PAIRS, len(labels))
+    return tuple(np.resize(random.permutation(np.flatnonzero(labels == mark)), count) for mark in (1, 0))
 
-    The threshold is the quantile of the sample's scores at its share of rejected documents.  With
-    documents of one label only there is no pair to learn from, and every text gets that label.
+
+def over_groups(groups: DataFrame, function: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all groups of ``function(group, features, labels, own)``, an array of fixed size."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = []
+            for row in batch.itertuples():
+                labels, own = np.frombuffer(row.labels, np.int8), np.frombuffer(row.own, bool)
+                made.append(function(row.group, np.frombuffer(row.features).reshape(len(labels), -1), labels, own).tolist())
+            yield pd.DataFrame({"group": batch["group"], "made": made})
+
+    got = groups.mapInPandas(run, "group long, made array<double>").collect()  # one short array a group
+    return np.sum([r.made for r in sorted(got, key=lambda r: r.group)], axis=0)
+
+
+def labelled_groups(docs: DataFrame, labels: DataFrame, group_rows: int) -> DataFrame:
+    """Features of all labelled documents outside the held-out fold, dealt by a hash to groups of about ``group_rows``.
+
+    Columns: group, and as bytes the features, the labels, and ``own``.  If one
+    label is so rare that a group might go without it, its documents stand in
+    several groups, and are ``own`` in one of them.
     """
-    if not len(rows):
+    learn = ~is_held_out(3, 1) & F.col("doc_id").isNotNull()
+    marks = labels.where(learn & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+    seen = map_batches(docs.where(learn).select(F.col("doc_id").cast("long"), raw_text()),
+                       lambda ids, raws: {"doc_id": ids, "features": [features(r) for r in raws]},
+                       "doc_id long, features array<double>")
+    rows = stored(seen.join(marks, "doc_id").dropDuplicates(["doc_id"]), "quality")
+    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    groups = -(-sum(sizes.values()) // group_rows) or 1
+    copies = F.lit(1)
+    for label, size in sizes.items():
+        copies = F.when(F.col("label") == label, min(groups, -(-RARE * groups // size))).otherwise(copies)
+    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).withColumn(
+        "group", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(groups)))
+
+    def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("doc_id")
+        return pd.DataFrame({"group": [key[0]], "features": [np.array(group["features"].tolist(), float).tobytes()],
+                             "labels": [group["label"].to_numpy(np.int8).tobytes()],
+                             "own": [(group["copy"] == 0).to_numpy(bool).tobytes()]})
+
+    return stored(dealt.groupBy("group").applyInPandas(packed, "group long, features binary, labels binary, own binary"),
+                  "quality")
+
+
+def score_quantile(groups: DataFrame, model: Ranking, share: float) -> float:
+    """The score that ``share`` of all documents lie below, from counts in ever narrower bins."""
+    bound = float(np.abs(model.weights).sum()) * 36 + 1  # features are clipped at 6, their squares at 36
+    low, high, below = -bound, bound, 0.0
+    for _ in range(4):
+        edges = np.linspace(low, high, 1001)
+        counts = over_groups(groups, lambda _, rows, labels, own, edges=edges: np.append(
+            np.searchsorted(np.sort(model.expand(rows[own]) @ model.weights), edges, "left"), own.sum()))
+        below = share * counts[-1]
+        at = int(np.clip(np.searchsorted(counts[:-1], below, "right") - 1, 0, 999))
+        low, high = edges[at], edges[at + 1]
+    return float((low + high) / 2)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, group_rows: int = GROUP_ROWS) -> Ranking:
+    """Learn from all labelled documents outside the held-out fold, by Newton steps on the pairwise logistic loss.
+
+    Pairs are of one document of either label and lie within a group.  Each step
+    sums the groups' slopes and curvatures.  The threshold is the quantile of all
+    scores at the share of rejected documents.  With documents of one label only
+    there is no pair to learn from, and every text gets that label.
+    """
+    groups = labelled_groups(docs, labels, group_rows)
+    if groups.isEmpty():
         raise ValueError("no labelled document to learn quality from")
-    model = Ranking(rows.mean(0), rows.std(0) + 1e-6, np.zeros(2 * rows.shape[1]), 0.0)
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return Ranking(model.mean, model.scale, model.weights, -1.0 if len(good) else 1.0)
-    expanded, random = model.expand(rows), np.random.default_rng(seed)
-    apart = expanded[random.choice(good, pairs)] - expanded[random.choice(bad, pairs)]
-    weights = model.weights
-    for _ in range(12):
-        wins = 1 / (1 + np.exp(-np.clip(apart @ weights, -50, 50)))
-        slope = apart.T @ (1 - wins) - ridge * weights
-        curve = (apart * (wins * (1 - wins))[:, None]).T @ apart + ridge * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    scores = expanded @ weights
-    return Ranking(model.mean, model.scale, weights, float(np.quantile(scores, len(bad) / len(rows))))
+    total, good, *sums = over_groups(groups, lambda _, rows, marks, own: np.concatenate(
+        ([own.sum(), marks[own].sum()], rows[own].sum(0), (rows[own] ** 2).sum(0))))
+    mean, squares = np.array(sums).reshape(2, -1) / total
+    scale = np.sqrt(np.maximum(squares - mean ** 2, 0)) + 1e-6
+    weights = np.zeros(2 * len(mean))
+    if good in (0, total):
+        return Ranking(mean, scale, weights, -1.0 if good else 1.0)
+
+    def step(group: int, rows: np.ndarray, marks: np.ndarray, own: np.ndarray) -> np.ndarray:
+        expanded, (better, worse) = model.expand(rows), pairs_of(marks, group)
+        apart = expanded[better] - expanded[worse]
+        wins = 1 / (1 + np.exp(-np.clip(apart @ model.weights, -50, 50)))
+        return np.append(apart.T @ (1 - wins), (apart * (wins * (1 - wins))[:, None]).T @ apart)
 
-
-def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ranking:
-    """Fit on a sample of at most ``sample_rows`` labelled documents outside the held-out fold."""
-    sample = labelled_texts(docs, labels, "quality", ~is_held_out(3, 1), sample_rows)
-    got = map_batches(sample, lambda ids, raws, marks: {
-        "doc_id": ids, "label": marks, "features": [features(r) for r in raws]},
-        "doc_id long, label int, features array<double>").orderBy("doc_id").toPandas()
-    return fit(np.array(got["features"].tolist()), got["label"].to_numpy())
+    for _ in range(12):
+        model = Ranking(mean, scale, weights, 0.0)
+        found = over_groups(groups, step)
+        slope, curve = found[:len(weights)] - weights, found[len(weights):].reshape(len(weights), -1) + np.eye(len(weights))
+        change = np.linalg.solve(curve, slope)
+        weights = weights + change
+        if np.abs(change).max() < 1e-6:
+            break
+    return Ranking(mean, scale, weights, score_quantile(groups, Ranking(mean, scale, weights, 0.0), 1 - good / total))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """One row per document: doc_id, held_out, score, predicted.
 
     ``score`` is the probability-like score that the document is worth
@@ -113,7 +185,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     """
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], SCORES)
-    model = learn_quality(docs, labels, sample_rows)
+    model = learn_quality(docs, labels, group_rows)
     scored = map_batches(docs.select(F.col("doc_id").cast("long"), raw_text()),
                          lambda ids, raws: {"doc_id": ids, "score": model.probabilities(raws)},
                          "doc_id long, score double")
@@ -121,11 +193,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, with all their columns; none of an empty table."""
     if docs.isEmpty():
         return docs
-    model = learn_quality(docs, labels, sample_rows)
+    model = learn_quality(docs, labels, group_rows)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
