@@ -272,3 +272,10 @@ def test_quality_is_learned_from_every_labelled_document(spark):
     assert all(set(r.labels) == {0, 1} for r in groups.collect())
     scores = quality.quality_scores(docs, labels, 200).join(labels, "doc_id")
     assert scores.where("predicted != quality").count() == 0
+
+
+def test_quality_pairs_differ_and_leave_no_document_out():
+    labels = np.arange(400) % 2
+    better, worse = quality.pairs_of(labels, 3)
+    assert set(better) | set(worse) == set(range(400)) and labels[better].all() and not labels[worse].any()
+    assert len(set(zip(better.tolist(), worse.tolist()))) > 30_000  # of 40,000

@@ -76,7 +76,11 @@ def pairs_of(labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the better and the worse document of random pairs that every document of the group takes part in."""
     random = np.random.default_rng(seed)
     count = max(PAIRS, len(labels))
-    return tuple(np.resize(random.permutation(np.flatnonzero(labels == mark)), count) for mark in (1, 0))
+
+    def drawn(places: np.ndarray) -> np.ndarray:
+        return random.permutation(np.concatenate((places, random.choice(places, count - len(places)))))
+
+    return drawn(np.flatnonzero(labels == 1)), drawn(np.flatnonzero(labels == 0))
 
 
 def over_groups(groups: DataFrame, function: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
