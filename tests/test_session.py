@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tidewatch.session import keep_keys_together
+from tidewatch.session import PARTITION_BYTES, fit_shuffles, keep_keys_together
 
 
 def test_rows_of_a_key_stay_together_after_a_union(spark):
@@ -11,3 +11,20 @@ def test_rows_of_a_key_stay_together_after_a_union(spark):
             .repartition(8, "k").groupBy("k").agg(F.max(F.length("t")).cast("long").alias("v")))
     both = few.union(many).repartition("k").withColumn("task", F.spark_partition_id()).collect()
     assert len({(r.k, r.task) for r in both}) == 50
+
+
+def test_shuffles_start_with_more_partitions_for_larger_input(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    try:
+        fit_shuffles(spark, 5)
+        assert spark.conf.get(key, None) is None  # the session's own number is enough
+        fit_shuffles(spark, 300 * PARTITION_BYTES)
+        fit_shuffles(spark, 5)
+        assert spark.conf.get(key) == "300"
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
