@@ -111,7 +111,7 @@ def _run_step(spark, base, run_root, out, step, rounds, as_of):
         return "success", report.count()
     mart = PB.read_published(spark, f"{run_root}/marts", "model_features")
     if step == "train":
-        rows = MD.training_rows(mart, q.M.time_split(mart)).persist()
+        rows = MD.training_rows(mart).persist()
         comparison, models = MD.model_selection(rows.where("split = 'train'"), rows.where("split = 'test'"), rounds)
         comparison.write.json(f"{out}/model_comparison")
         models["baseline"][0].write().save(f"{out}/models/baseline")
