@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tidewatch.session import PARTITION_BYTES, fit_shuffles, keep_keys_together
+from tidewatch.session import MERGED_BYTES, PARTITION_BYTES, fit_shuffles, keep_keys_together
 
 
 def test_rows_of_a_key_stay_together_after_a_union(spark):
@@ -28,3 +28,20 @@ def test_shuffles_start_with_more_partitions_for_larger_input(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_merged_shuffle_partitions_stay_small_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.getAll.get(key)
+    spark.conf.unset(key)
+    try:
+        fit_shuffles(spark, 5)
+        assert spark.conf.get(key) == str(MERGED_BYTES)
+        spark.conf.set(key, "16k")
+        fit_shuffles(spark, 5)
+        assert spark.conf.get(key) == "16k"
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
