@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import audit as A
 from tidewatch.operators import audit_sql as S
 from tidewatch.plans import queries as P
+from tidewatch.sources.tables import Tables
 
 from .oracle import assert_same, duck
 
@@ -113,6 +114,16 @@ def test_verify_small_block_same_result(spark, sf001):
     assert a == b
 
 
+def test_verify_moves_hashes_and_not_the_rows(spark, sf001):
+    log = Tables(spark, sf001).raw("activity_log")
+    checked = A.audit_verify(log)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, checked.collect())) == sorted(map(tuple, A.audit_verify(log.unionByName(log), block=7).collect()))
+    # rows are judged as they are read: nothing is shuffled below that step
+    above, below = plan.split("ArrowEvalPython")
+    assert "Exchange" in above and "Exchange" not in below
+
+
 def test_lockout_sequence(spark):
     # made-up login attempts for the test: fail, fail, success inside the lock, then after it
     t0 = dt.datetime(2026, 1, 1, 12, 0, 0)

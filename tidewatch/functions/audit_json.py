@@ -46,12 +46,11 @@ def canonical_text(row: dict) -> str | None:
 def _canonical_udf(actor: pd.Series, actor_role: pd.Series, action: pd.Series, created_at: pd.Series,
                    entity_id: pd.Series, entity_type: pd.Series, reason: pd.Series, request_id: pd.Series,
                    new_state_json: pd.Series, payload_json: pd.Series, previous_state_json: pd.Series) -> pd.Series:
-    frame = pd.DataFrame({"actor": actor, "actor_role": actor_role, "action": action, "created_at": created_at,
-                          "entity_id": entity_id, "entity_type": entity_type, "reason": reason,
-                          "request_id": request_id, "new_state_json": new_state_json, "payload_json": payload_json,
-                          "previous_state_json": previous_state_json})
-    frame = frame.astype(object).where(frame.notna(), None)
-    return pd.Series([canonical_text(r) for r in frame.to_dict("records")], dtype=object)
+    names = [*TEXT_FIELDS, *JSON_FIELDS.values()]
+    cols = [actor, actor_role, action, created_at, entity_id, entity_type, reason, request_id, new_state_json,
+            payload_json, previous_state_json]
+    cols = [c.astype(object).where(c.notna(), None) for c in cols]
+    return pd.Series([canonical_text(dict(zip(names, row))) for row in zip(*cols)], dtype=object)
 
 
 def canonical_json(prefix: str = "") -> Column:
