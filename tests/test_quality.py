@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import quality as Q
 from tidewatch.operators import quality_sql as S
 from tidewatch.plans import queries as P
+from tidewatch.sources.tables import Tables
 
 from .oracle import assert_same, duck
 
@@ -23,6 +24,16 @@ def test_matches_reference_sql(spark, request, folder, name, sql):
     assert_same(getattr(P, name)(spark, base), duck(base), sql)
 
 
+def test_foreign_keys_read_parents_as_stored(spark, sf001):
+    t = Tables(spark, sf001)
+    names = {x for e in Q.FK_EDGES for x in (e[1], e[3])}
+    clean = {n: getattr(t, n) for n in names}
+    got, apart = P.dq_foreign_keys(spark, sf001), Q.dq_foreign_keys(clean)
+    plans = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (got, apart)]
+    assert plans[0] < plans[1]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, apart.collect()))
+
+
 def test_schema_pass_and_missing(spark, sf001, tmp_path):
     rows = {r.table_name: r for r in P.dq_schema(spark, sf001).collect()}
     assert len(rows) == 7 and all(r.status == "pass" for r in rows.values())

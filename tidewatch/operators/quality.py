@@ -109,24 +109,27 @@ def dq_ranges(mart: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- foreign keys
 
-def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def dq_foreign_keys(tables: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """Orphan child rows per edge; a NULL key is an orphan.
 
-    ``tables`` maps table names to deduplicated DataFrames.  Each child is read
-    once and gives a row for each of its keys.  Rows are counted by edge and key
-    before they are moved, so a key that very many rows share costs one row a task.
+    ``tables`` maps table names to deduplicated DataFrames.  Parents only give the
+    set of their keys, so they can be read from ``stored``, the same tables with
+    their copies, without moving them for that first.  Each child is read once
+    and gives a row for each of its keys, with the number of the edge.  Rows are
+    counted by edge and key before they are moved, so a key that very many rows
+    share costs one row a task.
     """
     def keys(name: str, side: int) -> DataFrame:
-        pairs = [F.struct(F.lit(e[0]).alias("edge"), F.col(e[side + 1]).alias("_k")) for e in FK_EDGES if e[side] == name]
-        return tables[name].select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+        pairs = [F.struct(F.lit(i).alias("_e"), F.col(e[side + 1]).alias("_k")) for i, e in enumerate(FK_EDGES) if e[side] == name]
+        return (stored or tables if side == 3 else tables)[name].select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
 
     def side(at: int) -> DataFrame:
         return reduce(DataFrame.unionByName, [keys(n, at) for n in dict.fromkeys(e[at] for e in FK_EDGES)])
 
-    counts = side(1).groupBy("edge", "_k").agg(F.count(F.lit(1)).alias("n"))
-    orphans = counts.join(side(3).distinct(), ["edge", "_k"], "left_anti").groupBy("edge").agg(F.sum("n").alias("n"))
-    edges = counts.sparkSession.createDataFrame([(e[0],) for e in FK_EDGES], "edge string")
-    return edges.join(orphans, "edge", "left").select(
+    counts = side(1).groupBy("_e", "_k").agg(F.count(F.lit(1)).alias("n"))
+    orphans = counts.join(side(3).distinct(), ["_e", "_k"], "left_anti").groupBy("_e").agg(F.sum("n").alias("n"))
+    edges = counts.sparkSession.createDataFrame([(i, e[0]) for i, e in enumerate(FK_EDGES)], "_e int, edge string")
+    return edges.join(orphans, "_e", "left").select(
         "edge", F.coalesce("n", F.lit(0)).alias("orphan_rows"), F.when(F.col("n") > 0, "fail").otherwise("pass").alias("status"))
 
 
