@@ -1,7 +1,9 @@
 import pytest
 
+from tidewatch.operators import mart as M
 from tidewatch.operators import mart_sql as Q
 from tidewatch.plans import queries as P
+from tidewatch.sources.tables import Tables
 
 from .oracle import assert_same, duck
 
@@ -37,3 +39,11 @@ def test_time_split_cut(spark, sf001):
 def test_missing_raw_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         P.raw_table_load(spark, str(tmp_path)).collect()
+
+
+def test_only_the_narrow_inputs_of_the_mart_are_moved(spark, sf0001, capsys):
+    """Rows that already hold a shipment and its order aren't shuffled again."""
+    M.feature_mart_of(Tables(spark, sf0001)).explain("formatted")
+    steps = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert any("weather_severity#" in step for step in steps) and any("order_value_usd#" in step for step in steps)
+    assert not any("weather_severity#" in step and "order_value_usd#" in step for step in steps)
