@@ -34,6 +34,29 @@ def test_foreign_keys_read_parents_as_stored(spark, sf001):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, apart.collect()))
 
 
+def test_foreign_keys_move_no_child_rows_to_drop_copies(spark, sf0001, capsys):
+    P.dq_foreign_keys(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" in plan
+    assert not any(f"hashpartitioning({key}#" in plan for key in ("order_id", "shipment_id", "event_id"))
+
+
+def test_foreign_keys_count_copies_of_an_orphan_once(spark):
+    """Orphans with an unknown key and with none; the rows are made up for the test."""
+    def table(columns, *rows):
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split()))
+
+    tables = {"customers": table("customer_id", ("C1",)), "products": table("product_id", ("P1",)),
+              "warehouses": table("warehouse_id", ("W1",)), "carriers": table("carrier_id", ("K1",)),
+              "customer_orders": table("order_id customer_id product_id warehouse_id", ("O1", "C1", "P1", "W1"),
+                                       ("O2", "C9", "P1", None), ("O2", "C9", "P1", None), ("O3", "C9", "P1", "W1")),
+              "shipments": table("shipment_id order_id carrier_id", ("S1", "O1", "K1"), ("S1", "O1", "K1"), ("S2", None, "K1")),
+              "delay_events": table("event_id shipment_id", ("E1", "S1"), ("E2", "S2"))}
+    found = {r.edge.split("->")[0]: r.orphan_rows for r in Q.dq_foreign_keys(tables).collect()}
+    assert found == {"customer_orders.customer_id": 2, "customer_orders.product_id": 0, "customer_orders.warehouse_id": 1,
+                     "shipments.order_id": 1, "shipments.carrier_id": 0, "delay_events.shipment_id": 0}
+
+
 def test_schema_pass_and_missing(spark, sf001, tmp_path):
     rows = {r.table_name: r for r in P.dq_schema(spark, sf001).collect()}
     assert len(rows) == 7 and all(r.status == "pass" for r in rows.values())

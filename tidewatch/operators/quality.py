@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scorecard import FEATURES
-from ..sources.tables import RAW_SCHEMAS, stored_columns
+from ..sources.tables import COPY_KEYS, RAW_SCHEMAS, stored_columns
 from ..session import work_dir
 from .ranking import with_position
 
@@ -109,26 +109,28 @@ def dq_ranges(mart: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- foreign keys
 
-def dq_foreign_keys(tables: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> DataFrame:
+def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan child rows per edge; a NULL key is an orphan.
 
-    ``tables`` maps table names to deduplicated DataFrames.  Parents only give the
-    set of their keys, so they can be read from ``stored``, the same tables with
-    their copies, without moving them for that first.  Each child is read once
-    and gives a row for each of its keys, with the number of the edge.  Rows are
-    counted by edge and key before they are moved, so a key that very many rows
-    share costs one row a task.
+    ``tables`` maps table names to DataFrames as stored; copies of a row count once.
+    Only distinct keys are compared, and copies are dropped among the orphans
+    alone.  The keys without a parent are kept, so that Spark knows their size
+    when it looks up the children: where they are few, no child row is moved.
     """
     def keys(name: str, side: int) -> DataFrame:
         pairs = [F.struct(F.lit(i).alias("_e"), F.col(e[side + 1]).alias("_k")) for i, e in enumerate(FK_EDGES) if e[side] == name]
-        return (stored or tables if side == 3 else tables)[name].select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+        return tables[name].select(F.col(*COPY_KEYS[name]).alias("_id"), F.explode(F.array(*pairs)).alias("_p")).select("_id", "_p.*")
 
     def side(at: int) -> DataFrame:
         return reduce(DataFrame.unionByName, [keys(n, at) for n in dict.fromkeys(e[at] for e in FK_EDGES)])
 
-    counts = side(1).groupBy("_e", "_k").agg(F.count(F.lit(1)).alias("n"))
-    orphans = counts.join(side(3).distinct(), ["_e", "_k"], "left_anti").groupBy("_e").agg(F.sum("n").alias("n"))
-    edges = counts.sparkSession.createDataFrame([(i, e[0]) for i, e in enumerate(FK_EDGES)], "_e int, edge string")
+    parents = side(3).select("_e", "_k").distinct()
+    missing = side(1).select("_e", "_k").distinct().join(parents, ["_e", "_k"], "left_anti").select(
+        F.col("_e").alias("_me"), F.col("_k").alias("_mk")).persist()
+    missing.count()
+    found = side(1).join(missing, (F.col("_e") == F.col("_me")) & F.col("_k").eqNullSafe(F.col("_mk")), "left_semi")
+    orphans = found.select("_e", "_id").distinct().groupBy("_e").agg(F.count(F.lit(1)).alias("n"))
+    edges = missing.sparkSession.createDataFrame([(i, e[0]) for i, e in enumerate(FK_EDGES)], "_e int, edge string")
     return edges.join(orphans, "_e", "left").select(
         "edge", F.coalesce("n", F.lit(0)).alias("orphan_rows"), F.when(F.col("n") > 0, "fail").otherwise("pass").alias("status"))
 
